@@ -55,6 +55,32 @@ def write_partitioned_parquet(rows: DataFrame, target: str,
     writer.parquet(target)
 
 
+# Characters written as %XX in partition folder names, as Hive-style layouts do.
+_PATH_ESCAPED = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(0x20)}
+
+
+def partition_folder(values: dict) -> str:
+    """The ``col=value/...`` folder a partitioned write uses for ``values``."""
+    def escape(value) -> str:
+        return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPED else ch for ch in str(value))
+    return "/".join(f"{name}={escape(value)}" for name, value in values.items())
+
+
+def empty_partitions(spark: SparkSession, target: str, emptied: DataFrame,
+                     partition_by: tuple[str, ...], data_schema: StructType,
+                     compression: str = "gzip") -> None:
+    """Replace the listed partitions with an empty dataset.
+
+    A dynamic overwrite only replaces partitions that receive rows, so a file
+    delivered again without rows would otherwise keep its old rows. Only the
+    partition keys of such files reach the driver, never data rows.
+    """
+    for row in emptied.select(*partition_by).distinct().toLocalIterator():
+        folder = f"{target.rstrip('/')}/{partition_folder(row.asDict())}"
+        (spark.createDataFrame([], data_schema).write.mode("overwrite")
+         .option("compression", compression).parquet(folder))
+
+
 def read_partitioned_parquet(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset back with the given schema, columns in its order."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
