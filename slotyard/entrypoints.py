@@ -33,9 +33,9 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scan(spark: SparkSession, data_dir: str, with_line_no: bool = False) -> DataFrame:
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
-    return csv_lines.csv_scan(slot_files, file_lines)
+    return csv_lines.csv_scan(slot_files, file_lines, with_line_no=with_line_no)
 
 
 def _status(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -264,7 +264,7 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station rows as gzip Parquet per feed and file, sorted by id, read back."""
-    rows = _scan(spark, data_dir)
+    rows = _scan(spark, data_dir, with_line_no=True)
     target = f"{new_run_dir(spark, 'sorted_parquet')}/stations"
     sinks.write_partitioned_parquet(rows, target, replace="all")
     return sinks.read_partitioned_parquet(spark, target, rows.schema)
@@ -279,7 +279,7 @@ def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current landing '.csv' file converted to its own Parquet partition."""
     target = f"{new_run_dir(spark, 'convert_job')}/parquet"
-    return jobs.convert_job(_scan(spark, data_dir), target)
+    return jobs.convert_job(_scan(spark, data_dir, with_line_no=True), target)
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,14 +89,16 @@ def current_csv_lines(slot_files: DataFrame, file_lines: DataFrame) -> DataFrame
 
 
 def csv_scan(slot_files: DataFrame, file_lines: DataFrame,
-             drop_first_line: bool = True) -> DataFrame:
+             drop_first_line: bool = True, with_line_no: bool = False) -> DataFrame:
     """All current landing '.csv' files as one station table.
 
     ``feed_id, source_file, id, name, address, lon, lat, elevation``; each
     file's first line is dropped unless ``drop_first_line`` is false.
+    ``with_line_no`` keeps each row's ``line_no`` as well, which the
+    partitioned writers use to split very large files.
     """
-    return parse_station_lines(current_csv_lines(slot_files, file_lines),
-                               keep=("feed_id", "source_file"),
+    keep = ("feed_id", "source_file", "line_no") if with_line_no else ("feed_id", "source_file")
+    return parse_station_lines(current_csv_lines(slot_files, file_lines), keep=keep,
                                drop_first_line=drop_first_line)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from slotyard.sources.listing import landing_state, lines_of
+from slotyard.sources.sinks import LINES_PER_CHUNK, line_chunk
 
 RAW_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -37,10 +38,17 @@ def file_contents(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     return lines_of(chosen, file_lines).select(*RAW_SCHEMA.fieldNames())
 
 
-def write_raw(contents: DataFrame, raw_dir: str) -> None:
-    """Write file contents, replacing only the partitions of the files given."""
+def write_raw(contents: DataFrame, raw_dir: str,
+              lines_per_chunk: int = LINES_PER_CHUNK) -> None:
+    """Write file contents, replacing only the partitions of the files given.
+
+    A file's lines meet in one task, or in one task per chunk of
+    ``lines_per_chunk`` lines for a very large file, and are written in line
+    order.
+    """
     order = [F.col(c) for c in (*RAW_PARTITIONS, "line_no")]
-    (contents.repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = contents.repartition(*[F.col(c) for c in RAW_PARTITIONS], line_chunk(lines_per_chunk))
+    (spread.sortWithinPartitions(*order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*RAW_PARTITIONS).parquet(raw_dir))
 

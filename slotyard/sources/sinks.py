@@ -20,39 +20,56 @@ def parquet_sink(rows: DataFrame, target: str, compression: str = "gzip") -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
 
 
+# A delivered file's rows go to one task and one data file, unless the file has
+# more lines than this; then its lines are cut into chunks of this many lines,
+# each written by its own task. That bounds the work any one task gets from a
+# very large file, without a sampling pass over the data.
+LINES_PER_CHUNK = 1_000_000
+
+# The column that carries a row's line number, when the rows have one.
+LINE_COLUMN = "line_no"
+
+
+def line_chunk(lines_per_chunk: int = LINES_PER_CHUNK):
+    return F.floor((F.col(LINE_COLUMN) - F.lit(1)) / F.lit(lines_per_chunk))
+
+
 def sorted_partitioned(rows: DataFrame, partition_by: tuple[str, ...] = FILE_KEYS,
-                       sort_by: tuple[str, ...] = ("id",)) -> DataFrame:
+                       sort_by: tuple[str, ...] = ("id",),
+                       lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Arrange rows so a partitioned write gives data files sorted by ``sort_by``.
 
-    Range partitioning on the partition columns followed by the sort key keeps
-    each output partition's rows together, yet splits a very large file into
-    several tasks by key range, each writing its own sorted data file. The local
-    sort puts the partition columns first, which is the order the writer needs,
-    so the writer adds no sort of its own and the key order survives.
+    With a ``line_no`` column, rows are hash-partitioned on the partition
+    columns plus the line chunk: each file's rows meet in one task (one chunk
+    per task for very large files). Without one, they are range-partitioned on
+    the partition columns and the sort key, which splits large files too but
+    samples the input first. The local sort puts the partition columns first,
+    the order the writer needs, so the writer adds no sort and the key order
+    survives. ``line_no`` is dropped from the result.
     """
-    keys = [*partition_by, *sort_by]
-    order = [F.col(c).asc_nulls_first() for c in keys]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [F.col(c).asc_nulls_first() for c in (*partition_by, *sort_by)]
+    if LINE_COLUMN in rows.columns:
+        spread = rows.repartition(*[F.col(c) for c in partition_by], line_chunk(lines_per_chunk))
+    else:
+        spread = rows.repartitionByRange(*order)
+    return spread.sortWithinPartitions(*order).drop(LINE_COLUMN)
 
 
 def write_partitioned_parquet(rows: DataFrame, target: str,
                               partition_by: tuple[str, ...] = FILE_KEYS,
                               sort_by: tuple[str, ...] = ("id",),
                               compression: str = "gzip",
-                              replace: str = "dynamic") -> None:
+                              replace: str = "dynamic",
+                              lines_per_chunk: int = LINES_PER_CHUNK) -> None:
     """Write sorted Parquet partitioned by ``partition_by``.
 
     ``replace='dynamic'`` replaces only the partitions that receive rows and
     keeps the others; ``'all'`` replaces the whole target.
     """
-    arranged = sorted_partitioned(rows, partition_by, sort_by)
-    writer = (arranged.write.mode("overwrite").option("compression", compression)
-              .partitionBy(*partition_by))
-    if replace == "dynamic":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(target)
+    arranged = sorted_partitioned(rows, partition_by, sort_by, lines_per_chunk)
+    mode = "dynamic" if replace == "dynamic" else "static"
+    (arranged.write.mode("overwrite").option("compression", compression)
+     .option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(target))
 
 
 # Characters written as %XX in partition folder names, as Hive-style layouts do.
@@ -82,8 +99,10 @@ def empty_partitions(spark: SparkSession, target: str, emptied: DataFrame,
 
 
 def read_partitioned_parquet(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """Read a partitioned dataset back with the given schema, columns in its order."""
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    """Read a partitioned dataset back with the given schema, columns in its
+    order (``line_no`` left out: it is never written)."""
+    kept = StructType([f for f in schema.fields if f.name != LINE_COLUMN])
+    return spark.read.schema(kept).parquet(target).select(*kept.fieldNames())
 
 
 def json_sink(rows: DataFrame, folder: str) -> DataFrame:

@@ -87,6 +87,29 @@ def test_sorted_partitioned_layout(spark, tmp_path):
         assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "GZIP"
 
 
+def test_large_files_are_split_into_sorted_chunks(spark, tmp_path):
+    d = Deliveries()
+    d.add_slot(1, T0, station_lines(*range(230), first_id=30000500)
+               + ["30000001,a,b,1,2,3", ",no,id,1,2,3"])
+    d.add_slot(1, T0 + timedelta(minutes=10), station_lines(1, 2))
+    rows = csv_scan(*d.frames(spark), with_line_no=True)
+    target = str(tmp_path / "chunks")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_partitioned_parquet(rows, target, replace="all", lines_per_chunk=50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    back = sinks.read_partitioned_parquet(spark, target, rows.schema)
+    assert_same_bag(back.collect(), csv_scan(*d.frames(spark)).collect(), "chunks")
+    big = glob.glob(f"{target}/feed_id=1/source_file=stations.203003120900.csv/*.parquet")
+    assert 1 < len(big) <= 5
+    for path in big:
+        ids = pq.read_table(path).column("id").to_pylist()
+        nulls = sum(v is None for v in ids)
+        assert all(v is None for v in ids[:nulls]) and ids[nulls:] == sorted(ids[nulls:])
+    assert len(glob.glob(f"{target}/feed_id=1/source_file=stations.203003120910.csv/*.parquet")) == 1
+
+
 def test_convert_in_delivery_order_equals_converting_the_final_state(spark, tmp_path):
     d = Deliveries()
     a = d.add_slot(1, T0, station_lines(5, 1, 3), delay_minutes=12)
