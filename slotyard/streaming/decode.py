@@ -19,54 +19,53 @@ JSON_NUMBER_PREFIXES = ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL")
 RECORD_KEYS = ("record_seq", "partition_key", "arrived_at")
 
 
-def _member(payload: Column, key: str) -> tuple[Column, Column]:
-    path = f"$.{key}"
-    kind = F.schema_of_variant(F.try_variant_get(payload, path, "variant"))
-    return path, kind
+# The station fields and the JSON kind each must have.
+FIELD_KINDS = (("id", "integer"), ("name", "string"), ("address", "string"),
+               ("lon", "number"), ("lat", "number"), ("elevation", "integer"))
 
 
-def _integer(payload: Column, key: str) -> Column:
-    path, kind = _member(payload, key)
-    return F.when(kind == JSON_INTEGER, F.try_variant_get(payload, path, "int"))
-
-
-def _number(payload: Column, key: str) -> Column:
-    path, kind = _member(payload, key)
+def _typed(member: Column, kind: str) -> Column:
+    shape = F.schema_of_variant(member)
+    if kind == "integer":
+        return F.when(shape == JSON_INTEGER, F.try_variant_get(member, "$", "int"))
+    if kind == "string":
+        return F.when(shape == JSON_STRING, F.try_variant_get(member, "$", "string"))
     is_number = F.lit(False)
     for prefix in JSON_NUMBER_PREFIXES:
-        is_number = is_number | kind.startswith(prefix)
-    return F.when(is_number, F.try_variant_get(payload, path, "double"))
-
-
-def _string(payload: Column, key: str) -> Column:
-    path, kind = _member(payload, key)
-    return F.when(kind == JSON_STRING, F.try_variant_get(payload, path, "string"))
-
-
-def decoded_fields(data: Column) -> list[Column]:
-    """``valid`` and the six station fields decoded from a JSON text column."""
-    parsed = F.try_parse_json(data)
-    valid = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    payload = F.when(valid, parsed)
-    return [valid.alias("valid"),
-            _integer(payload, "id").alias("id"),
-            _string(payload, "name").alias("name"),
-            _string(payload, "address").alias("address"),
-            _number(payload, "lon").alias("lon"),
-            _number(payload, "lat").alias("lat"),
-            _integer(payload, "elevation").alias("elevation")]
+        is_number = is_number | shape.startswith(prefix)
+    return F.when(is_number, F.try_variant_get(member, "$", "double"))
+
+
+def decode_records(records: DataFrame, keep: tuple[str, ...],
+                   fields: tuple[tuple[str, str], ...] = FIELD_KINDS) -> DataFrame:
+    """``keep`` columns, ``valid`` and the decoded ``fields``.
+
+    The steps are separate projections: the payload is parsed once, each member
+    is extracted once, then typed. The optimizer keeps them apart because
+    merging them would repeat the parse for every field.
+    """
+    parsed = records.select(*keep, F.try_parse_json(F.col("data")).alias("_json"))
+    checked = parsed.select(
+        *keep, "_json",
+        F.coalesce(F.schema_of_variant("_json").startswith("OBJECT"), F.lit(False)).alias("valid"))
+    members = checked.select(
+        *keep, "valid",
+        *[F.when(F.col("valid"), F.try_variant_get("_json", f"$.{name}", "variant"))
+          .alias(f"_member_{name}") for name, _ in fields])
+    return members.select(*keep, "valid",
+                          *[_typed(F.col(f"_member_{name}"), kind).alias(name)
+                            for name, kind in fields])
 
 
 def stream_decode(records: DataFrame) -> DataFrame:
     """One row per record: its keys, ``valid`` and the decoded station fields."""
-    return records.select(*RECORD_KEYS, *decoded_fields(F.col("data")))
+    return decode_records(records, RECORD_KEYS)
 
 
 def with_elevation(records: DataFrame) -> DataFrame:
     """Records with the decoded ``elevation`` (NULL when it cannot be read)."""
-    parsed = F.try_parse_json(F.col("data"))
-    valid = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    return records.withColumn("elevation", _integer(F.when(valid, parsed), "elevation"))
+    decoded = decode_records(records, tuple(records.columns), (("elevation", "integer"),))
+    return decoded.drop("valid")
 
 
 def failure_reason() -> Column:
@@ -78,8 +77,7 @@ def failure_reason() -> Column:
 
 def stream_bad_records(records: DataFrame) -> DataFrame:
     """Records that cannot feed the metrics: ``record_seq, partition_key, reason, data``."""
-    decoded = records.select("record_seq", "partition_key", "data",
-                             *decoded_fields(F.col("data")))
+    decoded = decode_records(records, ("record_seq", "partition_key", "data"))
     return (decoded.withColumn("reason", failure_reason())
             .where(F.col("reason").isNotNull())
             .select("record_seq", "partition_key", "reason", "data"))
