@@ -59,11 +59,24 @@ def current_csv_files(slot_files: DataFrame) -> DataFrame:
             .select("feed_id", F.col("file_name").alias("source_file"), "file_id"))
 
 
-def lines_of(files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """The lines of the given files, keyed by ``file_id``.
-
-    An equi-join on ``file_id``: the planner broadcasts the file list only when
-    its measured size is under the broadcast threshold, and adaptive execution
-    splits a very large file's lines over several tasks.
+# Up to this many files, the file list is sent whole to every task of the
+# line scan, so the lines are never shuffled. One entry is a file id, a feed id
+# and a file name: well under 200 bytes, so the limit keeps the broadcast
+# below about 200 MB whatever the data volume.
+BROADCAST_FILE_LIMIT = 1_000_000
+
+
+def lines_of(files: DataFrame, file_lines: DataFrame,
+             broadcast_limit: int | None = BROADCAST_FILE_LIMIT) -> DataFrame:
+    """The lines of the given files, joined on ``file_id``.
+
+    The file list grows with the number of files, the lines with the data, so
+    the list is counted first (a small job over the listing). When it has at
+    most ``broadcast_limit`` files it is broadcast, and the lines stream past
+    it with no shuffle. Beyond that the join is a shuffle join, and adaptive
+    execution splits any file whose lines make one task too large.
+    ``broadcast_limit=None`` leaves the choice to the planner.
     """
+    if broadcast_limit is not None and files.count() <= broadcast_limit:
+        files = F.broadcast(files)
     return file_lines.join(files, "file_id")

@@ -59,3 +59,19 @@ def test_one_scan_of_the_lines_for_all_three_metrics(spark):
                     spark.read.parquet(f"{path}/file_lines.parquet"))
     text = plan_text(elevation_metrics(rows))
     assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*file_lines\.parquet", text)) == 1
+
+
+def test_file_list_is_broadcast_only_under_its_limit(spark):
+    from slotyard.sources.listing import current_csv_files, lines_of
+
+    path = data_dir("sf0.01")
+    slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
+    file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
+    small = plan_text(lines_of(current_csv_files(slot_files), file_lines))
+    assert "BroadcastHashJoin" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = plan_text(lines_of(current_csv_files(slot_files), file_lines, broadcast_limit=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
