@@ -2,12 +2,14 @@
 
 import json
 
+import pytest
+
 
 from slotyard.streaming import decode, metrics, publish
 from slotyard.sources import raw_zone
 from slotyard.sources.csv_lines import csv_scan
 from tests.builders import RECORDS_DDL, Deliveries, station_lines, utc
-from tests.support import assert_same_bag
+from tests.support import assert_same_bag, data_dir
 
 T0 = utc("2030-03-12T09:00:00")
 
@@ -101,3 +103,35 @@ def test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path):
     assert sorted((k, json.dumps(v, sort_keys=True)) for k, v in expected) == \
         sorted((r.partition_key, json.dumps(json.loads(r.data), sort_keys=True)) for r in got)
     assert len(got) == 5
+
+
+def brute_force_decode(data):
+    """The decoded fields of one payload, by the written rules, in plain Python."""
+    try:
+        obj = json.loads(data)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return (False, None, None, None, None, None, None)
+
+    def integer(v):
+        ok = type(v) is int and -2**31 <= v < 2**31
+        return v if ok else None
+
+    def number(v):
+        return float(v) if type(v) in (int, float) else None
+
+    def text(v):
+        return v if type(v) is str else None
+
+    return (True, integer(obj.get("id")), text(obj.get("name")), text(obj.get("address")),
+            number(obj.get("lon")), number(obj.get("lat")), integer(obj.get("elevation")))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_brute_force(spark, folder):
+    table = spark.read.parquet(f"{data_dir(folder)}/stream_records.parquet")
+    expected = [(r.record_seq, *brute_force_decode(r.data))
+                for r in table.select("record_seq", "data").collect()]
+    got = decode.stream_decode(table).drop("partition_key", "arrived_at").collect()
+    assert_same_bag(got, expected, "decode")
