@@ -135,9 +135,10 @@ def validate_batch_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, slot_files, requests = _tables(spark, data_dir, "feeds", "slot_files",
                                           "batch_requests")
     status = calendar.attach_status(calendar.request_slots(requests), slot_files)
+    status = status.checkpoint(eager=True)
     copies = calendar.landing_copies(status.where(F.col("restored")), feeds, slot_files)
     copies.write.parquet(f"{new_run_dir(spark, 'validate_batch_hour')}/landing_copies")
-    return calendar.validate_batch_hour(requests, slot_files)
+    return calendar.missing_in_requests(status)
 
 
 # --- the CSV scan and row-level views ---------------------------------------
@@ -229,11 +230,13 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad data lines with a reason; they are written to their own table."""
+    """Bad data lines with a reason, written to their own table; the clean rows
+    go on unchanged to a table of their own."""
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
     run = new_run_dir(spark, "bad_row_quarantine")
     clean, bad = quality.split_bad_rows(slot_files, file_lines)
     bad.write.parquet(f"{run}/quarantine")
+    clean.write.parquet(f"{run}/clean")
     return spark.read.schema(bad.schema).parquet(f"{run}/quarantine")
 
 

@@ -214,14 +214,19 @@ def request_slots(batch_requests: DataFrame, slot_minutes: int = SLOT_MINUTES) -
             .withColumn("file_name", slot_name_of_ts("slot_ts")))
 
 
+def missing_in_requests(status: DataFrame) -> DataFrame:
+    """From request slots with status: the undelivered ones and whether upstream
+    restores each."""
+    return (status.where(~F.col("delivered"))
+            .select("request_id", "slot_ts", "file_name", "restored"))
+
+
 def validate_batch_hour(batch_requests: DataFrame, slot_files: DataFrame,
                         slot_minutes: int = SLOT_MINUTES) -> DataFrame:
     """Per request: the hour's slots missing from landing, and whether upstream
     can restore each."""
-    status = attach_status(request_slots(batch_requests, slot_minutes), slot_files,
-                           slot_minutes=slot_minutes)
-    return (status.where(~F.col("delivered"))
-            .select("request_id", "slot_ts", "file_name", "restored"))
+    return missing_in_requests(attach_status(request_slots(batch_requests, slot_minutes),
+                                             slot_files, slot_minutes=slot_minutes))
 
 
 def landing_copies(restorations: DataFrame, feeds: DataFrame, slot_files: DataFrame,

@@ -38,6 +38,13 @@ def publish_stream(lines: DataFrame, sink_dir: str, checkpoint: str,
                    available_now: bool = True):
     """Start publishing parsed rows of a line stream; returns the StreamingQuery."""
     rows = parse_station_lines(lines, keep=("feed_id", "source_file"))
+    return publish_rows_stream(rows, sink_dir, checkpoint, available_now)
+
+
+def publish_rows_stream(rows: DataFrame, sink_dir: str, checkpoint: str,
+                        available_now: bool = True):
+    """Start publishing an already typed row stream (for example
+    ``slotyard.sources.csv_files.read_station_file_stream``)."""
     writer = (station_records(rows).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .outputMode("append"))
