@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotyard.operators import calendar, deliveries, metrics, quality, records
+from slotyard.operators import calendar, deliveries, metrics, quality, reconcile, records
 from slotyard.plans import jobs
 from slotyard.functions.slots import hour_of_request
 from slotyard.session import new_run_dir, use_utc
@@ -202,6 +202,11 @@ def metrics_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by(_scan(spark, data_dir), ["feed_id", "source_file"])
 
 
+def metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station id (NULL ids as one group): row count and elevation metrics."""
+    return metrics.metrics_by(_scan(spark, data_dir), ["id"])
+
+
 def metrics_replay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history hourly metrics runs would have appended, rebuilt.
 
@@ -317,6 +322,13 @@ def batch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{run}/warehouse")
 
 
+def stream_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station id: rows in the delivered files against records on the stream."""
+    slot_files, file_lines, stream = _tables(spark, data_dir, "slot_files", "file_lines",
+                                             "stream_records")
+    return reconcile.stream_file_reconciliation(csv_lines.csv_scan(slot_files, file_lines), stream)
+
+
 # --- streams ---------------------------------------------------------------------
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
