@@ -329,6 +329,13 @@ def stream_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.stream_file_reconciliation(csv_lines.csv_scan(slot_files, file_lines), stream)
 
 
+def repeated_stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream payloads sent more than once under the same key (retries, or a
+    station resent unchanged), with their copies and arrival spread."""
+    (stream,) = _tables(spark, data_dir, "stream_records")
+    return reconcile.repeated_stream_payloads(stream)
+
+
 # --- streams ---------------------------------------------------------------------
 
 def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:

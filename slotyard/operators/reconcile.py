@@ -28,3 +28,25 @@ def stream_file_reconciliation(rows: DataFrame, records: DataFrame) -> DataFrame
     return (in_files.join(on_stream, "id", "full_outer")
             .select("id", file_rows.alias("file_rows"), stream_records.alias("stream_records"),
                     (stream_records - file_rows).alias("difference")))
+
+
+def repeated_stream_payloads(records: DataFrame) -> DataFrame:
+    """Payloads sent more than once under the same partition key: a producer's
+    retries, or a station sent again unchanged in a later delivery.
+
+    One row per ``(partition_key, data)`` seen more than once: ``copies``, the
+    first record's ``record_seq``, the first and last arrival, and the spread
+    between them in seconds. It is a single grouped aggregate, combined on the
+    map side, so a payload retried very often never meets in one task whole.
+    """
+    first = F.min(F.struct("record_seq", "arrived_at"))
+    return (records.groupBy("partition_key", "data")
+            .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"),
+                 F.min("arrived_at").alias("first_arrived_at"),
+                 F.max("arrived_at").alias("last_arrived_at"))
+            .where(F.col("copies") > 1)
+            .select("partition_key", "data", "copies",
+                    F.col("_first.record_seq").alias("first_record_seq"),
+                    "first_arrived_at", "last_arrived_at",
+                    ((F.unix_micros("last_arrived_at") - F.unix_micros("first_arrived_at"))
+                     / F.lit(1_000_000.0)).alias("spread_seconds")))
