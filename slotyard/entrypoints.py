@@ -207,6 +207,12 @@ def metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by(_scan(spark, data_dir), ["id"])
 
 
+def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and station: slot files whose elevation differs from the
+    station's previous slot file."""
+    return metrics.station_changes(_scan(spark, data_dir))
+
+
 def metrics_replay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history hourly metrics runs would have appended, rebuilt.
 

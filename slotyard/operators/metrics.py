@@ -90,3 +90,30 @@ def metrics_replay_by_hour(rows: DataFrame, start, end, column: str = MEASURED)
                     F.max("high").over(upto).alias("max_elevation"),
                     F.when(n_values > 0, F.sum("total").over(upto) / n_values)
                     .alias("average_elevation")))
+
+
+def station_changes(rows: DataFrame, column: str = MEASURED) -> DataFrame:
+    """Per feed and station, the slot files in which the station's ``column``
+    differs from its value in the previous slot file of that feed where it
+    appeared.
+
+    Rows of slot files are first reduced to one per (feed, station, slot), with
+    the lowest value when a file repeats a station, on the map side. The window
+    then runs per (feed, station), so a partition holds at most one row per
+    slot of the feed's calendar, however much data the station has. Rows
+    without an id or a value are left out.
+    """
+    per_slot = (rows.where(F.col("id").isNotNull() & F.col(column).isNotNull())
+                .withColumn("slot_ts", slot_ts_of_name("source_file"))
+                .where(F.col("slot_ts").isNotNull())
+                .groupBy("feed_id", "id", "slot_ts")
+                .agg(F.min(column).alias("value")))
+    order = Window.partitionBy("feed_id", "id").orderBy("slot_ts")
+    return (per_slot
+            .select("feed_id", "id", "slot_ts", "value",
+                    F.lag("slot_ts").over(order).alias("previous_slot_ts"),
+                    F.lag("value").over(order).alias("previous_value"))
+            .where(F.col("previous_value") != F.col("value"))
+            .select("feed_id", "id", "slot_ts", "previous_slot_ts",
+                    F.col("previous_value").alias(f"previous_{column}"),
+                    F.col("value").alias(column)))
