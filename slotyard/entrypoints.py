@@ -241,14 +241,12 @@ def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad data lines with a reason, written to their own table; the clean rows
-    go on unchanged to a table of their own."""
+    """Bad data lines with a reason. One pass writes the quarantined lines and
+    the clean rows to folders of their own; the quarantine is read back."""
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
-    run = new_run_dir(spark, "bad_row_quarantine")
-    clean, bad = quality.split_bad_rows(slot_files, file_lines)
-    bad.write.parquet(f"{run}/quarantine")
-    clean.write.parquet(f"{run}/clean")
-    return spark.read.schema(bad.schema).parquet(f"{run}/quarantine")
+    target = f"{new_run_dir(spark, 'bad_row_quarantine')}/lines"
+    quality.write_line_outcomes(slot_files, file_lines, target)
+    return quality.read_line_outcomes(spark, target)[1]
 
 
 def null_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,35 @@ def split_bad_rows(slot_files: DataFrame, file_lines: DataFrame) -> tuple[DataFr
     """``(clean, quarantined)``: clean station rows as a CSV scan gives them, and
     bad lines with ``feed_id, source_file, line_no, text, reason``."""
     classified = classify_lines(data_lines(slot_files, file_lines))
-    clean = (classified.where(F.col("reason").isNull())
-             .select("feed_id", "source_file", *STATION_FIELDS))
-    bad = (classified.where(F.col("reason").isNotNull())
-           .select("feed_id", "source_file", "line_no", "text", "reason"))
-    return clean, bad
+    return clean_rows(classified), quarantined_lines(classified)
+
+
+def clean_rows(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("reason").isNull())
+            .select("feed_id", "source_file", *STATION_FIELDS))
+
+
+def quarantined_lines(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("reason").isNotNull())
+            .select("feed_id", "source_file", "line_no", "text", "reason"))
+
+
+def write_line_outcomes(slot_files: DataFrame, file_lines: DataFrame, target: str) -> None:
+    """Classify every data line once and write clean rows and quarantined lines
+    in one job, to ``<target>/outcome=clean`` and ``<target>/outcome=quarantine``.
+    Clean rows drop the raw line text."""
+    classified = classify_lines(data_lines(slot_files, file_lines))
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    (classified.withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
+     .withColumn("outcome", outcome)
+     .write.partitionBy("outcome").parquet(target))
+
+
+def read_line_outcomes(spark, target: str) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantined)`` as written by ``write_line_outcomes``."""
+    lines = spark.read.parquet(target)
+    return (clean_rows(lines.where(F.col("outcome") == "clean")),
+            quarantined_lines(lines.where(F.col("outcome") == "quarantine")))
 
 
 def bad_row_quarantine(slot_files: DataFrame, file_lines: DataFrame) -> DataFrame:

@@ -232,3 +232,19 @@ def test_batch_etl_runs_complete_or_allowed_hours_once(spark, tmp_path):
     assert converted.count() == 12 + 6 + 4
     raw = raw_zone.read_raw(spark, f"{run}/raw")
     assert raw.select("source_file").distinct().count() == 6 + 6 + 4
+
+
+def test_quarantine_and_clean_rows_cover_every_scanned_row(spark, tmp_path):
+    from slotyard.operators import quality
+
+    slot_files, file_lines = real_tables(spark)
+    target = str(tmp_path / "lines")
+    quality.write_line_outcomes(slot_files, file_lines, target)
+    clean, bad = quality.read_line_outcomes(spark, target)
+    scanned = csv_scan(slot_files, file_lines)
+    assert clean.count() + bad.count() == scanned.count()
+    assert clean.where("id IS NULL OR lon IS NULL OR lat IS NULL OR elevation IS NULL").count() == 0
+    # A line with fewer than six fields has no elevation, so clean means all four numbers set.
+    complete = scanned.where("id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL "
+                             "AND elevation IS NOT NULL")
+    assert_same_bag(clean.collect(), complete.collect(), "clean")
