@@ -54,8 +54,18 @@ def data_lines(slot_files: DataFrame, file_lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(slot_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """Data lines that occur more than once in the same file, with their count."""
-    return (data_lines(slot_files, file_lines)
+    """Data lines that occur more than once in the same file, with their count.
+
+    Two stages, so that line text crosses the network only for likely copies.
+    First each line is reduced to ``(file_id, xxhash64(text))`` and counted
+    (combined on the map side, eight-byte keys); pairs seen more than once are
+    the candidates. Then only the lines of candidate pairs are grouped by their
+    exact text, so a hash collision never makes two different lines copies.
+    """
+    lines = data_lines(slot_files, file_lines).withColumn("_hash", F.xxhash64("text"))
+    candidates = (lines.groupBy("file_id", "_hash").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).select("file_id", "_hash"))
+    return (lines.join(candidates, ["file_id", "_hash"], "left_semi")
             .groupBy("feed_id", "source_file", "text")
             .agg(F.count(F.lit(1)).cast("int").alias("copies"))
             .where(F.col("copies") > 1))
