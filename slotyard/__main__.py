@@ -1,7 +1,8 @@
 """Run one report or job from the command line.
 
-    spark-submit -m slotyard missing_slots /data/stations --show 20
-    python -m slotyard convert_job /data/stations --output /warehouse/converted
+    python -m slotyard missing_slots /data/stations --show 20
+    spark-submit --py-files slotyard.zip slotyard/__main__.py convert_job \
+        /data/stations --output /warehouse/converted
 
 With ``--output`` the result is written there as Parquet (the folder must not
 exist yet); otherwise its first rows are printed.
