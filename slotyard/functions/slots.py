@@ -30,12 +30,12 @@ def slot_ts_of_name(name: Column | str, slot_minutes: int = SLOT_MINUTES) -> Col
     eleven or thirteen digits, '.CSV', and minutes off the slot grid.
     """
     digits = F.regexp_extract(_col(name), SLOT_NAME_PATTERN, 1)
-    minute = F.substring(digits, 11, 2).cast("int")
+    minute = F.substring(digits, 11, 2).try_cast("int")
     ts = F.try_make_timestamp(
-        F.substring(digits, 1, 4).cast("int"),
-        F.substring(digits, 5, 2).cast("int"),
-        F.substring(digits, 7, 2).cast("int"),
-        F.substring(digits, 9, 2).cast("int"),
+        F.substring(digits, 1, 4).try_cast("int"),
+        F.substring(digits, 5, 2).try_cast("int"),
+        F.substring(digits, 7, 2).try_cast("int"),
+        F.substring(digits, 9, 2).try_cast("int"),
         minute,
         F.lit(0),
         F.lit("UTC"),
@@ -85,9 +85,9 @@ def hour_of_request(batch_date: Column | str, batch_hour: Column | str) -> Colum
     hour = _col(batch_hour)
     ok = date.rlike(r"^[0-9]{8}$") & hour.rlike(r"^[0-9]{1,2}$")
     ts = F.try_make_timestamp(
-        F.substring(date, 1, 4).cast("int"),
-        F.substring(date, 5, 2).cast("int"),
-        F.substring(date, 7, 2).cast("int"),
+        F.substring(date, 1, 4).try_cast("int"),
+        F.substring(date, 5, 2).try_cast("int"),
+        F.substring(date, 7, 2).try_cast("int"),
         hour.try_cast("int"),
         F.lit(0),
         F.lit(0),
