@@ -10,13 +10,14 @@ ingesting the same deliveries twice changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from slotyard.sources.listing import landing_state, lines_of
-from slotyard.sources.sinks import LINES_PER_CHUNK, line_chunk
+from slotyard.sources.sinks import LINES_PER_CHUNK, empty_partitions, line_chunk
 
 RAW_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -53,6 +54,17 @@ def write_raw(contents: DataFrame, raw_dir: str,
      .partitionBy(*RAW_PARTITIONS).parquet(raw_dir))
 
 
+def raw_zone_exists(spark: SparkSession, raw_dir: str) -> bool:
+    """Whether ``raw_dir`` exists (resolving a read of it fails if not)."""
+    try:
+        spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
+        return True
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return False
+        raise
+
+
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(raw_dir).select(*RAW_SCHEMA.fieldNames())
 
@@ -64,13 +76,34 @@ def raw_inventory(raw: DataFrame) -> DataFrame:
             .select("feed_id", "path", "source_file", "file_id", "line_count", "byte_size"))
 
 
+def ingest_files(files: DataFrame, file_lines: DataFrame, raw_dir: str) -> None:
+    """Copy the given deliveries (``feed_id, path, file_name, file_id,
+    byte_size``) into the raw zone, each replacing the earlier copy of its file.
+
+    A zero-byte delivery has no lines, so the write leaves its partition alone;
+    where the raw zone still holds an earlier copy of that file, the partition
+    is emptied afterwards.
+    """
+    spark = files.sparkSession
+    had_copies = raw_zone_exists(spark, raw_dir)
+    write_raw(file_contents(files, file_lines), raw_dir)
+    if not had_copies:
+        return
+    held = read_raw(spark, raw_dir).select(*RAW_PARTITIONS).distinct()
+    emptied = (files.where(F.col("byte_size") == 0)
+               .select("feed_id", F.col("file_name").alias("source_file"))
+               .join(held, list(RAW_PARTITIONS), "left_semi"))
+    data_schema = StructType([f for f in RAW_SCHEMA.fields if f.name not in RAW_PARTITIONS])
+    empty_partitions(spark, raw_dir, emptied, RAW_PARTITIONS, data_schema)
+
+
 def ingest_landing(slot_files: DataFrame, file_lines: DataFrame, raw_dir: str) -> DataFrame:
     """Copy the landing zone's current files into the raw zone and report what
     it holds.
 
     Taking each path's latest delivery gives the same end state as copying the
     deliveries one by one in ``delivered_at`` order. A path whose latest
-    delivery is empty has no lines, so nothing of it is written.
+    delivery is empty ends with no copy.
     """
-    write_raw(file_contents(landing_state(slot_files), file_lines), raw_dir)
+    ingest_files(landing_state(slot_files), file_lines, raw_dir)
     return raw_inventory(read_raw(slot_files.sparkSession, raw_dir))

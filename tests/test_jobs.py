@@ -248,3 +248,21 @@ def test_quarantine_and_clean_rows_cover_every_scanned_row(spark, tmp_path):
     complete = scanned.where("id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL "
                              "AND elevation IS NOT NULL")
     assert_same_bag(clean.collect(), complete.collect(), "clean")
+
+
+def test_ingest_in_delivery_order_equals_ingesting_the_final_state(spark, tmp_path):
+    d = Deliveries()
+    d.add_slot(1, T0, station_lines(5, 1), delay_minutes=12)
+    d.add_slot(1, T0 + timedelta(minutes=10), station_lines(7), delay_minutes=12)
+    d.add_slot(1, T0, station_lines(9), delay_minutes=90)                    # replaced
+    d.add_slot(1, T0 + timedelta(minutes=10), None, delay_minutes=95)        # now zero-byte
+    d.add(1, "README.txt", ["made-up notes"], T0)
+    slot_files, file_lines = d.frames(spark)
+    steps = str(tmp_path / "steps")
+    order = sorted((r.delivered_at, r.file_id) for r in slot_files.collect())
+    for _, file_id in order:
+        raw_zone.ingest_files(slot_files.where(F.col("file_id") == file_id), file_lines, steps)
+    once = raw_zone.ingest_landing(slot_files, file_lines, str(tmp_path / "once")).collect()
+    stepwise = raw_zone.raw_inventory(raw_zone.read_raw(spark, steps)).collect()
+    assert sorted(map(tuple, stepwise)) == sorted(map(tuple, once))
+    assert sorted(r.source_file for r in once) == ["README.txt", "stations.203003120900.csv"]
