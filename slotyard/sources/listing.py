@@ -65,18 +65,32 @@ def current_csv_files(slot_files: DataFrame) -> DataFrame:
 # below about 200 MB whatever the data volume.
 BROADCAST_FILE_LIMIT = 1_000_000
 
+# Up to this many files, their ids also go into the Parquet scan of the lines
+# as an IN filter, so row groups holding none of them are skipped by their
+# statistics. This is what keeps a batch of a few files from reading the whole
+# lines table. Only the ids reach the driver, never more than this many.
+PUSHDOWN_FILE_LIMIT = 10_000
+
 
 def lines_of(files: DataFrame, file_lines: DataFrame,
-             broadcast_limit: int | None = BROADCAST_FILE_LIMIT) -> DataFrame:
+             broadcast_limit: int | None = BROADCAST_FILE_LIMIT,
+             pushdown_limit: int = PUSHDOWN_FILE_LIMIT) -> DataFrame:
     """The lines of the given files, joined on ``file_id``.
 
     The file list grows with the number of files, the lines with the data, so
     the list is counted first (a small job over the listing). When it has at
     most ``broadcast_limit`` files it is broadcast, and the lines stream past
     it with no shuffle. Beyond that the join is a shuffle join, and adaptive
-    execution splits any file whose lines make one task too large.
+    execution splits any file whose lines make one task too large. A list of
+    at most ``pushdown_limit`` files is also pushed into the scan.
     ``broadcast_limit=None`` leaves the choice to the planner.
     """
-    if broadcast_limit is not None and files.count() <= broadcast_limit:
+    if broadcast_limit is None:
+        return file_lines.join(files, "file_id")
+    count = files.count()
+    if count <= pushdown_limit:
+        ids = sorted(row.file_id for row in files.select("file_id").distinct().collect())
+        file_lines = file_lines.where(F.col("file_id").isin(ids))
+    if count <= broadcast_limit:
         files = F.broadcast(files)
     return file_lines.join(files, "file_id")

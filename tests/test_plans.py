@@ -37,8 +37,8 @@ def test_no_python_evaluation(spark, name):
 
 def test_filters_reach_the_scan(spark):
     text = plan_text(entrypoints.headerless_files(spark, data_dir("sf0.01")))
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(line_no,1\)", text)
-    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(zone,landing\)", text)
+    assert re.search(r"PushedFilters: \[.*EqualTo\(line_no,1\)", text)
+    assert re.search(r"PushedFilters: \[.*EqualTo\(zone,landing\)", text)
 
 
 def test_metrics_read_only_the_columns_they_need(spark):
@@ -50,7 +50,7 @@ def test_metrics_read_only_the_columns_they_need(spark):
     assert len(schemas) == 2
     line_cols = next(s for s in schemas if "text" in s)
     assert set(re.findall(r"(\w+):", line_cols)) == {"file_id", "line_no", "text"}
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(line_no,1\)", text)
+    assert re.search(r"PushedFilters: \[.*GreaterThan\(line_no,1\)", text)
 
 
 def test_one_scan_of_the_lines_for_all_three_metrics(spark):
@@ -75,3 +75,16 @@ def test_file_list_is_broadcast_only_under_its_limit(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
+
+
+def test_a_few_files_push_their_ids_into_the_line_scan(spark):
+    from slotyard.sources.listing import current_csv_files, lines_of
+
+    path = data_dir("sf0.01")
+    slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
+    file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
+    few = current_csv_files(slot_files).where("file_id IN (1, 2, 3)")
+    text = plan_text(lines_of(few, file_lines))
+    assert re.search(r"PushedFilters: \[.*In\(file_id, \[1,2,3\]\)", text)
+    many = plan_text(lines_of(current_csv_files(slot_files), file_lines, pushdown_limit=2))
+    assert not re.search(r"PushedFilters: \[.*In\(file_id", many)
