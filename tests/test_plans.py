@@ -84,7 +84,7 @@ def test_a_few_files_push_their_ids_into_the_line_scan(spark):
     slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
     file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
     few = current_csv_files(slot_files).where("file_id IN (1, 2, 3)")
-    text = plan_text(lines_of(few, file_lines))
+    text = plan_text(lines_of(few, file_lines, pushdown_limit=10))
     assert re.search(r"PushedFilters: \[.*In\(file_id, \[1,2,3\]\)", text)
     many = plan_text(lines_of(current_csv_files(slot_files), file_lines, pushdown_limit=2))
     assert not re.search(r"PushedFilters: \[.*In\(file_id", many)
