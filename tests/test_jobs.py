@@ -266,3 +266,41 @@ def test_ingest_in_delivery_order_equals_ingesting_the_final_state(spark, tmp_pa
     stepwise = raw_zone.raw_inventory(raw_zone.read_raw(spark, steps)).collect()
     assert sorted(map(tuple, stepwise)) == sorted(map(tuple, once))
     assert sorted(r.source_file for r in once) == ["README.txt", "stations.203003120900.csv"]
+
+
+def _expected_objects(rows, quoted=()):
+    out = []
+    for r in rows:
+        obj = {}
+        for key in ("id", "name", "address", "lon", "lat", "elevation"):
+            value = r[key]
+            if value is not None:
+                obj[key] = f'"{value}"' if key in quoted else value
+        out.append(obj)
+    return out
+
+
+def _as_keys(objects):
+    import json
+    return sorted(json.dumps(o, sort_keys=True, ensure_ascii=False) for o in objects)
+
+
+def test_json_encode_matches_the_scan_rows(spark):
+    import json
+    slot_files, file_lines = real_tables(spark)
+    rows = csv_scan(slot_files, file_lines)
+    encoded = json_encode(rows).collect()
+    assert _as_keys(json.loads(r.json) for r in encoded) == \
+        _as_keys(_expected_objects(rows.collect(), quoted=("name", "address")))
+
+
+def test_stream_publish_matches_the_scan_rows(spark):
+    import json
+    from slotyard import entrypoints
+
+    folder = data_dir("sf0.01")
+    published = entrypoints.stream_publish(spark, folder).collect()
+    slot_files, file_lines = real_tables(spark)
+    rows = csv_scan(slot_files, file_lines).where("id IS NOT NULL").collect()
+    assert sorted(r.partition_key for r in published) == sorted(str(r.id) for r in rows)
+    assert _as_keys(json.loads(r.data) for r in published) == _as_keys(_expected_objects(rows))
