@@ -213,6 +213,11 @@ def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.station_changes(_scan(spark, data_dir))
 
 
+def position_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and station: slot files with a position, and the lon and lat range."""
+    return metrics.position_jitter(_scan(spark, data_dir))
+
+
 def metrics_replay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history hourly metrics runs would have appended, rebuilt.
 
