@@ -218,6 +218,11 @@ def position_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.position_jitter(_scan(spark, data_dir))
 
 
+def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station id: its latest name, address, position and elevation."""
+    return metrics.station_registry(_scan(spark, data_dir, with_line_no=True))
+
+
 def metrics_replay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history hourly metrics runs would have appended, rebuilt.
 

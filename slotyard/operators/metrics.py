@@ -136,3 +136,24 @@ def position_jitter(rows: DataFrame) -> DataFrame:
             .select("feed_id", "id", "files",
                     (F.col("max_lon") - F.col("min_lon")).alias("lon_range"),
                     (F.col("max_lat") - F.col("min_lat")).alias("lat_range")))
+
+
+def station_registry(rows: DataFrame) -> DataFrame:
+    """One row per station id: its latest name, address, position and
+    elevation, from the current slot files.
+
+    Latest means the slot file with the latest slot, then the larger feed id,
+    then the last line of that file; ``rows`` must carry ``line_no``. The choice
+    is one grouped ``max`` over a struct, combined on the map side, so a station
+    present in every file is reduced per task before the shuffle.
+    """
+    fields = ("name", "address", "lon", "lat", "elevation")
+    latest = F.max(F.struct("slot_ts", "feed_id", "line_no", "source_file", *fields))
+    return (rows.where(F.col("id").isNotNull())
+            .withColumn("slot_ts", slot_ts_of_name("source_file"))
+            .where(F.col("slot_ts").isNotNull())
+            .groupBy("id").agg(latest.alias("latest"))
+            .select("id", *[F.col(f"latest.{c}").alias(c) for c in fields],
+                    F.col("latest.feed_id").alias("feed_id"),
+                    F.col("latest.source_file").alias("source_file"),
+                    F.col("latest.slot_ts").alias("slot_ts")))
