@@ -38,6 +38,7 @@ def lines_frame(spark, texts):
     return spark.createDataFrame([(1, i + 2, t) for i, t in enumerate(texts)], FILE_LINES_DDL)
 
 
+# Lines made up for the test, most of them deliberately malformed.
 EDGE_CASES = [
     ('1," a, b ",10', (1, " a, b ", "10", None, None, None)),
     ('2,"q""r",20', (2, 'q"r', "20", None, None, None)),

@@ -89,6 +89,7 @@ def test_sorted_partitioned_layout(spark, tmp_path):
 
 def test_large_files_are_split_into_sorted_chunks(spark, tmp_path):
     d = Deliveries()
+    # Made-up rows, one of them without an id.
     d.add_slot(1, T0, station_lines(*range(230), first_id=30000500)
                + ["30000001,a,b,1,2,3", ",no,id,1,2,3"])
     d.add_slot(1, T0 + timedelta(minutes=10), station_lines(1, 2))
@@ -190,6 +191,7 @@ def test_typed_records_fails_on_a_bad_number_and_passes_clean_rows(spark):
     d.add_slot(1, T0, station_lines(10, 20))
     clean = typed_records(*d.frames(spark))
     assert sorted(r.elevation for r in clean.collect()) == [10, 20]
+    # A made-up line with an unreadable elevation.
     d.add_slot(1, T0 + timedelta(minutes=10),
                ["id,name,address,lon,lat,elevation", "30000001,a,b,1.5,2.5,n/a"])
     with pytest.raises(Exception, match="stations.203003120910.csv, line 2"):

@@ -85,6 +85,7 @@ def test_running_metrics_equal_batch_after_restart(spark, tmp_path):
 
 def test_publish_survives_a_restart_without_loss_or_repeats(spark, tmp_path):
     d = Deliveries()
+    # Made-up rows: two repeated lines with a bad elevation, one without an id.
     d.add_slot(1, T0, station_lines(10, 20) + ["30000009,a,b,1,2,n/a", "x,no,id,1,2,3",
                                                "30000009,a,b,1,2,n/a"])
     d.add_slot(1, utc("2030-03-12T09:10:00"), station_lines(30))
