@@ -65,3 +65,23 @@ def append_runs(runs: DataFrame, warehouse: str, name: str, key: list[str],
     came earlier in this call) appends nothing. Returns the whole table."""
     append_new(first_per_key(runs, key, order), warehouse, name, key)
     return read_warehouse_table(runs.sparkSession, warehouse, name, runs.schema)
+
+
+def append_new_to_catalog(rows: DataFrame, table: str, key: list[str],
+                          location: str | None = None) -> DataFrame:
+    """Append to a named table of the session's catalog the rows whose key the
+    table lacks; returns the rows appended.
+
+    The first append creates the table, at ``location`` when given (a shared
+    folder), else in the catalog's warehouse folder.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        fresh = rows.join(spark.table(table).select(*key), key, "left_anti")
+    else:
+        fresh = rows
+    writer = fresh.write.mode("append").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
+    return fresh

@@ -306,3 +306,16 @@ def test_stream_publish_matches_the_scan_rows(spark):
     rows = csv_scan(slot_files, file_lines).where("id IS NOT NULL").collect()
     assert sorted(r.partition_key for r in published) == sorted(str(r.id) for r in rows)
     assert _as_keys(json.loads(r.data) for r in published) == _as_keys(_expected_objects(rows))
+
+
+def test_catalog_table_appends_once_per_key(spark, tmp_path):
+    rows = spark.createDataFrame([(1, T0, 10), (2, T0, 20)],
+                                 "feed_id BIGINT, batch_hour TIMESTAMP, min_elevation INT")
+    name = f"min_max_{os.getpid()}"
+    location = str(tmp_path / "catalog_table")
+    warehouse.append_new_to_catalog(rows, name, ["feed_id", "batch_hour"], location)
+    warehouse.append_new_to_catalog(rows, name, ["feed_id", "batch_hour"], location)
+    more = spark.createDataFrame([(3, T0, 30)], rows.schema)
+    warehouse.append_new_to_catalog(more, name, ["feed_id", "batch_hour"], location)
+    assert sorted(r.feed_id for r in spark.table(name).collect()) == [1, 2, 3]
+    spark.sql(f"DROP TABLE {name}")
