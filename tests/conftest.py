@@ -1,4 +1,5 @@
 import os
+import tempfile
 import time
 
 import pytest
@@ -13,6 +14,8 @@ def spark():
 
     session = build_session(app_name="slotyard-tests", master="local[4]",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.ui.showConsoleProgress": "false"})
+                                  "spark.ui.showConsoleProgress": "false",
+                                  "spark.sql.warehouse.dir":
+                                      tempfile.mkdtemp(prefix="slotyard-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
