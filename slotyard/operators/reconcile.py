@@ -36,11 +36,17 @@ def repeated_stream_payloads(records: DataFrame) -> DataFrame:
 
     One row per ``(partition_key, data)`` seen more than once: ``copies``, the
     first record's ``record_seq``, the first and last arrival, and the spread
-    between them in seconds. It is a single grouped aggregate, combined on the
-    map side, so a payload retried very often never meets in one task whole.
+    between them in seconds. Payloads are first counted by an eight-byte hash
+    per key, so only likely repeats carry their text through the shuffle; the
+    exact grouping then runs on those alone. Both steps combine on the map
+    side, so a payload repeated very often never meets in one task whole.
     """
+    hashed = records.withColumn("_hash", F.xxhash64("data"))
+    candidates = (hashed.groupBy("partition_key", "_hash").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") > 1).select("partition_key", "_hash"))
     first = F.min(F.struct("record_seq", "arrived_at"))
-    return (records.groupBy("partition_key", "data")
+    return (hashed.join(candidates, ["partition_key", "_hash"], "left_semi")
+            .groupBy("partition_key", "data")
             .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"),
                  F.min("arrived_at").alias("first_arrived_at"),
                  F.max("arrived_at").alias("last_arrived_at"))
