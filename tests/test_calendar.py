@@ -150,3 +150,23 @@ def test_late_and_redelivered(spark):
     stats = deliveries.delivery_delay_by_feed(slot_files).collect()[0]
     assert (stats.deliveries, stats.late) == (4, 2)
     assert stats.min_delay_seconds == 120.0
+
+
+def test_restored_files_are_copied_into_landing(spark):
+    _, slot_files, _ = scenario(spark)
+    feeds = spark.createDataFrame(
+        [(1, "nw00001", "landing/f1/", "upstream/f1/csv", H[0], None)],
+        "feed_id BIGINT, feed_code STRING, landing_dir STRING, upstream_dir STRING, "
+        "active_from TIMESTAMP, active_until TIMESTAMP")
+    requests = spark.createDataFrame(
+        [(1, 1, "20300312", "5", utc("2030-03-12T09:00:00"), None),
+         (2, 1, "20300312", "05", utc("2030-03-12T10:00:00"), None)],
+        "request_id BIGINT, feed_id BIGINT, batch_date STRING, batch_hour STRING, "
+        "requested_at TIMESTAMP, allow_incomplete BOOLEAN")
+    status = calendar.attach_status(calendar.request_slots(requests), slot_files)
+    copies = calendar.landing_copies(status.where("restored"), feeds, slot_files).collect()
+    upstream = {r.file_name: r for r in slot_files.where("zone = 'upstream'").collect()}
+    assert [(c.path, c.zone, c.delivered_at.hour) for c in copies] == \
+        [("landing/f1/stations.203003120500.csv", "landing", 9)]
+    source = upstream["stations.203003120500.csv"]
+    assert (copies[0].file_id, copies[0].byte_size) == (source.file_id, source.byte_size)
