@@ -10,14 +10,14 @@ ingesting the same deliveries twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from slotyard.sources.listing import landing_state, lines_of
-from slotyard.sources.sinks import LINES_PER_CHUNK, empty_partitions, line_chunk
+from slotyard.sources.sinks import (LINES_PER_CHUNK, empty_partitions, folder_exists,
+                                    line_chunk, overwrite_mode)
 
 RAW_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -49,22 +49,12 @@ def write_raw(contents: DataFrame, raw_dir: str,
     """
     order = [F.col(c) for c in (*RAW_PARTITIONS, "line_no")]
     spread = contents.repartition(*[F.col(c) for c in RAW_PARTITIONS], line_chunk(lines_per_chunk))
+    mode = overwrite_mode(contents.sparkSession, raw_dir, "dynamic")
     (spread.sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*RAW_PARTITIONS).parquet(raw_dir))
 
 
-def raw_zone_exists(spark: SparkSession, raw_dir: str) -> bool:
-    """Whether ``raw_dir`` exists (resolving a read of it fails if not)."""
-    try:
-        spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
-        return True
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return False
-        raise
-
-
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(raw_dir).select(*RAW_SCHEMA.fieldNames())
 
@@ -85,7 +75,7 @@ def ingest_files(files: DataFrame, file_lines: DataFrame, raw_dir: str) -> None:
     is emptied afterwards.
     """
     spark = files.sparkSession
-    had_copies = raw_zone_exists(spark, raw_dir)
+    had_copies = folder_exists(spark, raw_dir)
     write_raw(file_contents(files, file_lines), raw_dir)
     if not had_copies:
         return

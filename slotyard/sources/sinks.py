@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +56,26 @@ def sorted_partitioned(rows: DataFrame, partition_by: tuple[str, ...] = FILE_KEY
     return spread.sortWithinPartitions(*order).drop(LINE_COLUMN)
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists (resolving a read of it fails if not)."""
+    try:
+        spark.read.schema("_probe STRING").parquet(folder)
+        return True
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return False
+        raise
+
+
+def overwrite_mode(spark: SparkSession, target: str, replace: str) -> str:
+    """``dynamic`` replaces only written partitions; into a folder that does not
+    exist yet a static write gives the same result without staging each
+    partition and renaming it at commit."""
+    if replace == "dynamic" and folder_exists(spark, target):
+        return "dynamic"
+    return "static"
+
+
 def write_partitioned_parquet(rows: DataFrame, target: str,
                               partition_by: tuple[str, ...] = FILE_KEYS,
                               sort_by: tuple[str, ...] = ("id",),
@@ -67,7 +88,7 @@ def write_partitioned_parquet(rows: DataFrame, target: str,
     keeps the others; ``'all'`` replaces the whole target.
     """
     arranged = sorted_partitioned(rows, partition_by, sort_by, lines_per_chunk)
-    mode = "dynamic" if replace == "dynamic" else "static"
+    mode = overwrite_mode(rows.sparkSession, target, replace)
     (arranged.write.mode("overwrite").option("compression", compression)
      .option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(target))
 
