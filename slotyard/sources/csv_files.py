@@ -23,20 +23,22 @@ from slotyard.sources.csv_lines import CSV_OPTIONS, typed_fields
 TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in STATION_FIELDS])
 
 
-def _typed_rows(raw: DataFrame) -> DataFrame:
+def _typed_rows(raw: DataFrame, feed_id: int | None) -> DataFrame:
     fields = F.struct(*[F.col(c) for c in STATION_FIELDS])
-    return raw.select(F.col("_metadata.file_path").alias("path"),
+    feed = [] if feed_id is None else [F.lit(feed_id).cast("bigint").alias("feed_id")]
+    return raw.select(*feed, F.col("_metadata.file_path").alias("path"),
                       F.col("_metadata.file_name").alias("source_file"),
                       *typed_fields(fields))
 
 
 def read_station_files(spark: SparkSession, paths: str | list[str],
-                       header: bool = True) -> DataFrame:
+                       header: bool = True, feed_id: int | None = None) -> DataFrame:
     """Station rows of every file under ``paths`` (folders or globs such as
-    ``landing/*.csv``): ``path, source_file`` and the six typed fields."""
+    ``landing/*.csv``): ``path, source_file`` and the six typed fields, led by
+    a constant ``feed_id`` when one is given (the conversion partitions by it)."""
     raw = (spark.read.schema(TEXT_SCHEMA).options(**CSV_OPTIONS)
            .option("header", header).csv(paths))
-    return _typed_rows(raw)
+    return _typed_rows(raw, feed_id)
 
 
 def read_station_file_stream(spark: SparkSession, folder: str, header: bool = True,
@@ -50,4 +52,4 @@ def read_station_file_stream(spark: SparkSession, folder: str, header: bool = Tr
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _typed_rows(reader.csv(folder))
+    return _typed_rows(reader.csv(folder), None)

@@ -55,3 +55,19 @@ def test_publishing_from_a_folder_of_files(spark, tmp_path):
     again = read_station_file_stream(spark, f"{landing}/feed=1")
     publish.publish_rows_stream(again, sink, ckpt).awaitTermination()
     assert publish.read_published(spark, sink).count() == expected.count()
+
+
+def test_a_folder_feeds_the_metrics_and_conversion_jobs(spark, tmp_path):
+    from slotyard.plans import jobs
+
+    folder = data_dir("sf0.001")
+    landing = str(tmp_path / "landing")
+    write_landing_files(folder, landing)
+    rows = read_station_files(spark, f"{landing}/feed=1/*.csv", feed_id=1).drop("path")
+    expected = csv_scan(spark.read.parquet(f"{folder}/slot_files.parquet"),
+                        spark.read.parquet(f"{folder}/file_lines.parquet"))
+    got = jobs.metrics_job(rows, str(tmp_path / "wh")).collect()
+    want = expected.agg({"elevation": "min"}).collect()[0][0]
+    assert got[0].min_elevation == want
+    converted = jobs.convert_job(rows, str(tmp_path / "parquet"))
+    assert_same_bag(converted.collect(), expected.collect(), "converted folder")
