@@ -123,16 +123,20 @@ def position_jitter(rows: DataFrame) -> DataFrame:
     """Per feed and station: in how many slot files it appears with a position,
     and how far its lon and lat range, to tell mobile stations from fixed ones.
 
-    One grouped aggregate over the rows of slot files, combined on the map
-    side, so the hot station is summed per task before the shuffle.
+    Two grouped aggregates, per file and then per station, both combined on
+    the map side, so the hot station is reduced per task before each shuffle
+    and counting its files needs no distinct aggregate.
     """
     located = (rows.where(F.col("id").isNotNull() & F.col("lon").isNotNull()
                           & F.col("lat").isNotNull())
                .where(slot_ts_of_name("source_file").isNotNull()))
-    return (located.groupBy("feed_id", "id")
-            .agg(F.count_distinct("source_file").alias("files"),
-                 F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
-                 F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"))
+    per_file = (located.groupBy("feed_id", "id", "source_file")
+                .agg(F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+                     F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat")))
+    return (per_file.groupBy("feed_id", "id")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
+                 F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"))
             .select("feed_id", "id", "files",
                     (F.col("max_lon") - F.col("min_lon")).alias("lon_range"),
                     (F.col("max_lat") - F.col("min_lat")).alias("lat_range")))
