@@ -368,9 +368,15 @@ def stream_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record table as a stream: its folder when it is a folder of files,
+    else the data folder filtered to that one file."""
     use_utc(spark)
-    folder = table_path(data_dir, "stream_records").rsplit("/", 1)[0]
-    return stream_metrics_mod.read_record_stream(spark, folder, "stream_records.parquet")
+    path = table_path(data_dir, "stream_records")
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return stream_metrics_mod.read_record_stream(spark, path.rsplit("/", 1)[0], name)
+    return stream_metrics_mod.read_record_stream(spark, path)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

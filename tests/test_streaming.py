@@ -56,7 +56,13 @@ def test_decode_by_json_type(spark):
 
 
 def _write_part(spark, folder, seqs, name):
-    records(spark, seqs).toPandas().to_parquet(f"{folder}/{name}.parquet")
+    write_records(spark, seqs, f"{folder}/{name}.parquet")
+
+
+def write_records(spark, seqs, path):
+    """One Parquet file of made-up records, timestamps in microseconds as Spark reads them."""
+    records(spark, seqs).toPandas().to_parquet(path, coerce_timestamps="us",
+                                               allow_truncated_timestamps=True)
 
 
 def test_running_metrics_equal_batch_after_restart(spark, tmp_path):
@@ -136,3 +142,14 @@ def test_decode_matches_brute_force(spark, folder):
                 for r in table.select("record_seq", "data").collect()]
     got = decode.stream_decode(table).drop("partition_key", "arrived_at").collect()
     assert_same_bag(got, expected, "decode")
+
+
+def test_record_table_as_a_folder_of_files(spark, tmp_path):
+    from slotyard import entrypoints
+
+    folder = tmp_path / "data"
+    (folder / "stream_records.parquet").mkdir(parents=True)
+    write_records(spark, range(1, 8), str(folder / "stream_records.parquet" / "part-0.parquet"))
+    write_records(spark, range(8, 15), str(folder / "stream_records.parquet" / "part-1.parquet"))
+    got = entrypoints.stream_metrics(spark, str(folder)).collect()
+    assert got[0].records == 14
