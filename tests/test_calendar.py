@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-from pyspark.sql import functions as F
 
 from slotyard.operators import calendar, deliveries
 from tests.builders import Deliveries, feeds_frame, station_lines, utc
