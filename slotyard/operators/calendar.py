@@ -32,6 +32,17 @@ def slots_per_hour(slot_minutes: int = SLOT_MINUTES) -> int:
     return 60 // slot_minutes
 
 
+def spread_feeds(feeds: DataFrame) -> DataFrame:
+    """Feeds spread over as many tasks as there are feeds, up to the shuffle
+    partition count, so that generating their calendars does not fall to the
+    single task that reads a small feeds table. The explicit count keeps
+    adaptive execution from merging the partitions back into one."""
+    spark = feeds.sparkSession
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = feeds.select("feed_id").count()
+    return feeds.repartition(max(1, min(count, limit)), "feed_id")
+
+
 def feed_calendar(feeds: DataFrame, start: str | datetime, end: str | datetime,
                   slot_minutes: int = SLOT_MINUTES) -> DataFrame:
     """``feed_id, slot_ts, batch_hour, file_name``: every expected slot in
@@ -40,7 +51,7 @@ def feed_calendar(feeds: DataFrame, start: str | datetime, end: str | datetime,
     hi = F.least(F.coalesce(F.col("active_until"), utc_timestamp(end)), utc_timestamp(end))
     last = hi - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))
     slots = F.when(lo < hi, F.sequence(lo, last, slot_interval(slot_minutes)))
-    return (feeds.select("feed_id", F.explode(slots).alias("slot_ts"))
+    return (spread_feeds(feeds).select("feed_id", F.explode(slots).alias("slot_ts"))
             .select("feed_id", "slot_ts", batch_hour_of("slot_ts").alias("batch_hour"),
                     slot_name_of_ts("slot_ts").alias("file_name")))
 
