@@ -71,3 +71,13 @@ def test_a_folder_feeds_the_metrics_and_conversion_jobs(spark, tmp_path):
     assert got[0].min_elevation == want
     converted = jobs.convert_job(rows, str(tmp_path / "parquet"))
     assert_same_bag(converted.collect(), expected.collect(), "converted folder")
+
+
+def test_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up files: one ordinary, one starting with a blank line.
+    (folder / "a.csv").write_text("id,name,address,lon,lat,elevation\n1,a,b,1,2,3\n")
+    (folder / "b.csv").write_text("\nid,name,address,lon,lat,elevation\n2,c,d,1,2,4\n")
+    rows = read_station_files(spark, str(folder)).collect()
+    assert sorted((r.source_file, r.id) for r in rows) == [("a.csv", 1), ("b.csv", 2)]
