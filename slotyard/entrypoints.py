@@ -96,8 +96,20 @@ def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing slots, and which the upstream copies restore."""
-    return calendar.backfill_slots(_status(spark, data_dir)[1])
+    """Missing slots, and which the upstream copies restore.
+
+    The restored files join the delivered set: their copies into landing are
+    written as new landing deliveries to a table of their own,
+    ``landing_copies``, stamped with the time of the run.
+    """
+    feeds, slot_files = _tables(spark, data_dir, "feeds", "slot_files")
+    status = calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
+    status = status.checkpoint(eager=True)
+    restored = (status.where(F.col("restored"))
+                .withColumn("copied_at", F.current_timestamp()))
+    copies = calendar.landing_copies(restored, feeds, slot_files, copied_at="copied_at")
+    copies.write.parquet(f"{new_run_dir(spark, 'backfill_slots')}/landing_copies")
+    return calendar.backfill_slots(status)
 
 
 def batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
