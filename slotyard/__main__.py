@@ -25,8 +25,10 @@ def available() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     jobs = available()
-    parser = argparse.ArgumentParser(prog="slotyard", description=__doc__.splitlines()[0])
-    parser.add_argument("name", choices=sorted(jobs), help="report or job to run")
+    parser = argparse.ArgumentParser(prog="slotyard", description=__doc__.splitlines()[0],
+                                     epilog="names: " + ", ".join(sorted(jobs)))
+    parser.add_argument("name", choices=sorted(jobs), metavar="name",
+                        help="report or job to run (listed below)")
     parser.add_argument("data_dir", help="folder holding the input tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
