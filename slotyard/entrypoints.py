@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotyard.operators import calendar, deliveries, metrics, quality, reconcile, records
+from slotyard.operators import (calendar, deliveries, health, metrics, quality, reconcile,
+                                records)
 from slotyard.plans import jobs
 from slotyard.functions.slots import hour_of_request
 from slotyard.session import new_run_dir, use_utc
@@ -138,6 +139,15 @@ def delivery_report_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.delivery_report_by_hour(_status(spark, data_dir)[1])
 
 
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and calendar day: delivered share of slots, late share of
+    deliveries and bad share of data lines."""
+    feeds, slot_files, file_lines = _tables(spark, data_dir, "feeds", "slot_files", "file_lines")
+    status = calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
+    return health.feed_health_by_day(status, slot_files,
+                                     quality.data_lines(slot_files, file_lines))
+
+
 def validate_batch_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch request: missing slots of the hour and whether each is restorable.
 
