@@ -224,6 +224,11 @@ def metrics_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by(_scan(spark, data_dir), ["feed_id", "source_file"])
 
 
+def metrics_by_station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station id and batch hour: elevation metrics over the slot files of the hour."""
+    return metrics.metrics_by_station_hour(_scan(spark, data_dir))
+
+
 def metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station id (NULL ids as one group): row count and elevation metrics."""
     return metrics.metrics_by(_scan(spark, data_dir), ["id"])
@@ -323,7 +328,9 @@ def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current landing '.csv' file converted to its own Parquet partition."""
     target = f"{new_run_dir(spark, 'convert_job')}/parquet"
-    return jobs.convert_job(_scan(spark, data_dir, with_line_no=True), target)
+    (slot_files,) = _tables(spark, data_dir, "slot_files")
+    return jobs.convert_job(_scan(spark, data_dir, with_line_no=True), target,
+                            files=current_csv_files(slot_files))
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,16 +430,13 @@ def stream_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station rows of the current landing '.csv' files published as records.
 
-    The files are first copied into a raw zone, which is then read as a stream
-    of files; the published records are read back from the sink.
+    Their lines are first written to a folder, which is then read as a stream of
+    files; the published records are read back from the sink.
     """
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
     run = new_run_dir(spark, "stream_publish")
-    files = current_csv_files(slot_files).join(
-        slot_files.select("file_id", "path", "byte_size"), "file_id")
-    raw_zone.write_raw(raw_zone.file_contents(files.withColumnRenamed("source_file", "file_name"),
-                                              file_lines), f"{run}/raw")
-    query = publish.publish_stream(publish.read_raw_stream(spark, f"{run}/raw"),
+    csv_lines.current_csv_lines(slot_files, file_lines).write.parquet(f"{run}/lines")
+    query = publish.publish_stream(publish.read_line_stream(spark, f"{run}/lines"),
                                    f"{run}/records", f"{run}/checkpoint")
     query.awaitTermination()
     return publish.read_published(spark, f"{run}/records")

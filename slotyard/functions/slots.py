@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotyard.schema import SLOT_MINUTES
 
 # A slot file name: 'stations.', twelve digits yyyyMMddHHmm, '.csv' (case matters).
-SLOT_NAME_PATTERN = r"^stations\.([0-9]{12})\.csv$"
+SLOT_NAME_PATTERN = r"^stations\.([0-9]{12})\.csv\z"
 SLOT_NAME_PREFIX = "stations."
 SLOT_NAME_SUFFIX = ".csv"
 SLOT_TIME_FORMAT = "yyyyMMddHHmm"

@@ -33,14 +33,11 @@ def slots_per_hour(slot_minutes: int = SLOT_MINUTES) -> int:
 
 
 def spread_feeds(feeds: DataFrame) -> DataFrame:
-    """Feeds spread over as many tasks as there are feeds, up to the shuffle
-    partition count, so that generating their calendars does not fall to the
-    single task that reads a small feeds table. The explicit count keeps
-    adaptive execution from merging the partitions back into one."""
-    spark = feeds.sparkSession
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = feeds.select("feed_id").count()
-    return feeds.repartition(max(1, min(count, limit)), "feed_id")
+    """Feeds spread over all shuffle partitions, so that generating their
+    calendars does not fall to the single task that reads a small feeds table.
+    The explicit number keeps adaptive execution from merging them into one."""
+    partitions = int(feeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return feeds.repartition(partitions, "feed_id")
 
 
 def feed_calendar(feeds: DataFrame, start: str | datetime, end: str | datetime,

@@ -59,6 +59,12 @@ def metrics_by_batch_hour(rows: DataFrame, column: str = MEASURED) -> DataFrame:
     return metrics_by(with_batch_hour(rows), ["feed_id", "batch_hour"], column)
 
 
+def metrics_by_station_hour(rows: DataFrame, column: str = MEASURED) -> DataFrame:
+    """Per station id and batch hour, over the rows of slot files with an id: row
+    count and lowest, highest and mean ``column``. Feeds listing one station share its row."""
+    return metrics_by(with_batch_hour(rows).where(F.col("id").isNotNull()), ["id", "batch_hour"], column)
+
+
 def metrics_replay_by_hour(rows: DataFrame, start, end, column: str = MEASURED) -> DataFrame:
     """For every hour H in ``[start, end)``: the metrics an hourly run at the end
     of H would have reported, over all slot-file rows with a slot before H + 1h.
@@ -123,14 +129,14 @@ def position_jitter(rows: DataFrame) -> DataFrame:
     """Per feed and station: in how many slot files it appears with a position,
     and how far its lon and lat range, to tell mobile stations from fixed ones.
 
-    Two grouped aggregates, per file and then per station, both combined on
-    the map side, so the hot station is reduced per task before each shuffle
-    and counting its files needs no distinct aggregate.
+    Two grouped aggregates, per slot file and then per station. The first key is
+    nearly unique, so about one short row for each input row is shuffled, with
+    the slot's time rather than the file's name; the second is combined first.
     """
     located = (rows.where(F.col("id").isNotNull() & F.col("lon").isNotNull()
                           & F.col("lat").isNotNull())
-               .where(slot_ts_of_name("source_file").isNotNull()))
-    per_file = (located.groupBy("feed_id", "id", "source_file")
+               .withColumn("slot_ts", slot_ts_of_name("source_file")).where("slot_ts IS NOT NULL"))
+    per_file = (located.groupBy("feed_id", "id", "slot_ts")
                 .agg(F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
                      F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat")))
     return (per_file.groupBy("feed_id", "id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotyard.schema import STATION_FIELDS, STATION_HEADER
+from slotyard.schema import STATION_FIELDS, STATION_HEADER, STATION_SCHEMA
 from slotyard.sources.csv_lines import (current_csv_lines, field_count, is_blank,
                                         text_fields, typed_fields)
 from slotyard.sources.listing import current_csv_files, landing_state, lines_of
@@ -82,13 +82,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def split_bad_rows(slot_files: DataFrame, file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantined)``: clean station rows as a CSV scan gives them, and
-    bad lines with ``feed_id, source_file, line_no, text, reason``."""
-    classified = classify_lines(data_lines(slot_files, file_lines))
-    return clean_rows(classified), quarantined_lines(classified)
-
-
 def clean_rows(classified: DataFrame) -> DataFrame:
     return (classified.where(F.col("reason").isNull())
             .select("feed_id", "source_file", *STATION_FIELDS))
@@ -112,15 +105,13 @@ def write_line_outcomes(slot_files: DataFrame, file_lines: DataFrame, target: st
 
 def read_line_outcomes(spark, target: str) -> tuple[DataFrame, DataFrame]:
     """``(clean, quarantined)`` as written by ``write_line_outcomes``."""
-    lines = spark.read.parquet(target)
+    stations = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATION_SCHEMA.fields)
+    lines = spark.read.schema(f"feed_id long, source_file string, line_no int, text string, {stations}, "
+                              "reason string, outcome string").parquet(target)
     return (clean_rows(lines.where(F.col("outcome") == "clean")),
             quarantined_lines(lines.where(F.col("outcome") == "quarantine")))
 
 
-def bad_row_quarantine(slot_files: DataFrame, file_lines: DataFrame) -> DataFrame:
-    return split_bad_rows(slot_files, file_lines)[1]
-
-
 def null_counts_by_file(rows: DataFrame) -> DataFrame:
     """Per file: row count and NULL count of every station column."""
     nulls = [F.count(F.when(F.col(c).isNull(), True)).alias(f"null_{c}") for c in STATION_FIELDS]

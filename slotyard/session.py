@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # File lists up to this size are sent to every task, so file lines are not shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.ui.enabled": "false",
 }
 

@@ -59,45 +59,12 @@ def current_csv_files(slot_files: DataFrame) -> DataFrame:
             .select("feed_id", F.col("file_name").alias("source_file"), "file_id"))
 
 
-# Up to this many files, the file list is sent whole to every task of the
-# line scan, so the lines are never shuffled. One entry is a file id, a feed id
-# and a file name: well under 200 bytes, so the limit keeps the broadcast
-# below about 200 MB whatever the data volume.
-BROADCAST_FILE_LIMIT = 1_000_000
-
-# Callers reading a few files out of a large lines table (one batch hour, say)
-# can ask for their ids to go into the Parquet scan as an IN filter, so row
-# groups holding none of them are skipped by their statistics. Only the ids
-# reach the driver, and never more than this many; a longer list is joined
-# without the filter.
-PUSHDOWN_FILE_LIMIT = 10_000
-
-
-def lines_of(files: DataFrame, file_lines: DataFrame,
-             broadcast_limit: int | None = BROADCAST_FILE_LIMIT,
-             pushdown_limit: int = 0) -> DataFrame:
+def lines_of(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """The lines of the given files, joined on ``file_id``.
 
-    The file list grows with the number of files, the lines with the data, so
-    the list is counted first (a small job over the listing). When it has at
-    most ``broadcast_limit`` files it is broadcast, and the lines stream past
-    it with no shuffle. Beyond that the join is a shuffle join, and adaptive
-    execution splits any file whose lines make one task too large.
-    ``broadcast_limit=None`` leaves the choice to the planner.
-
-    With ``pushdown_limit`` above zero, a list of at most that many files is
-    also pushed into the line scan as ``file_id IN (...)``; the ids are read
-    with one bounded job that also settles the count.
+    The planner broadcasts a file list below
+    ``spark.sql.autoBroadcastJoinThreshold``, and the lines stream past it
+    unshuffled. A longer list is a shuffle join, where adaptive execution splits
+    any file whose lines make one task too large.
     """
-    if broadcast_limit is None:
-        return file_lines.join(files, "file_id")
-    ids = None
-    if pushdown_limit > 0:
-        first = [row.file_id for row in files.select("file_id").limit(pushdown_limit + 1).collect()]
-        if len(first) <= pushdown_limit:
-            ids = sorted(set(first))
-            file_lines = file_lines.where(F.col("file_id").isin(ids))
-    count = len(first) if ids is not None else files.count()
-    if count <= broadcast_limit:
-        files = F.broadcast(files)
     return file_lines.join(files, "file_id")

@@ -1,11 +1,12 @@
 """The raw zone: a copy of delivered files, partitioned by feed and file name.
 
 Each file is stored as its lines, ``(path, file_id, byte_size, line_no,
-text)``, under ``feed_id=<feed>/source_file=<name>/``. Keeping the line number
+text)``, under ``feed_id=<feed>/source_file=<name>/path_key=<hash of the path>/``. Keeping the line number
 means a large file can be written by several tasks at once and still be read
 back in order, and a CSV scan of the copy gives the same rows as the original.
 A file delivered again replaces only its own partition (dynamic overwrite), so
-ingesting the same deliveries twice changes nothing.
+ingesting the same deliveries twice changes nothing. Line 0 stands for the file
+itself: it replaces the earlier copy even if the new delivery has no lines.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
 
 from slotyard.sources.listing import landing_state, lines_of
-from slotyard.sources.sinks import (LINES_PER_CHUNK, empty_partitions, folder_exists,
-                                    line_chunk, overwrite_mode)
+from slotyard.sources.sinks import LINES_PER_CHUNK, line_chunk
 
 RAW_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -27,16 +27,19 @@ RAW_SCHEMA = StructType([
     StructField("text", StringType()),
     StructField("feed_id", LongType()),
     StructField("source_file", StringType()),
+    StructField("path_key", LongType()),
 ])
-RAW_PARTITIONS = ("feed_id", "source_file")
+# Two folders of a feed can hold files of the same name, so the path counts as well.
+RAW_PARTITIONS = ("feed_id", "source_file", "path_key")
 
 
 def file_contents(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Lines of the given deliveries (``feed_id, path, file_name, file_id,
-    byte_size``) in raw-zone layout."""
+    byte_size``) in raw-zone layout, and line 0 of each."""
     chosen = files.select("file_id", "feed_id", "path", F.col("file_name").alias("source_file"),
-                          "byte_size")
-    return lines_of(chosen, file_lines).select(*RAW_SCHEMA.fieldNames())
+                          "byte_size", F.xxhash64("path").alias("path_key"))
+    lines = lines_of(chosen, file_lines).select(*RAW_SCHEMA.fieldNames())
+    return lines.unionByName(chosen.withColumn("line_no", F.lit(0)), allowMissingColumns=True)
 
 
 def write_raw(contents: DataFrame, raw_dir: str,
@@ -49,14 +52,15 @@ def write_raw(contents: DataFrame, raw_dir: str,
     """
     order = [F.col(c) for c in (*RAW_PARTITIONS, "line_no")]
     spread = contents.repartition(*[F.col(c) for c in RAW_PARTITIONS], line_chunk(lines_per_chunk))
-    mode = overwrite_mode(contents.sparkSession, raw_dir, "dynamic")
     (spread.sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*RAW_PARTITIONS).parquet(raw_dir))
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).parquet(raw_dir).select(*RAW_SCHEMA.fieldNames())
+    """The lines of all files in the raw zone."""
+    return (spark.read.schema(RAW_SCHEMA).parquet(raw_dir).where(F.col("line_no") > 0)
+            .select(*RAW_SCHEMA.fieldNames()))
 
 
 def raw_inventory(raw: DataFrame) -> DataFrame:
@@ -69,22 +73,8 @@ def raw_inventory(raw: DataFrame) -> DataFrame:
 def ingest_files(files: DataFrame, file_lines: DataFrame, raw_dir: str) -> None:
     """Copy the given deliveries (``feed_id, path, file_name, file_id,
     byte_size``) into the raw zone, each replacing the earlier copy of its file.
-
-    A zero-byte delivery has no lines, so the write leaves its partition alone;
-    where the raw zone still holds an earlier copy of that file, the partition
-    is emptied afterwards.
     """
-    spark = files.sparkSession
-    had_copies = folder_exists(spark, raw_dir)
     write_raw(file_contents(files, file_lines), raw_dir)
-    if not had_copies:
-        return
-    held = read_raw(spark, raw_dir).select(*RAW_PARTITIONS).distinct()
-    emptied = (files.where(F.col("byte_size") == 0)
-               .select("feed_id", F.col("file_name").alias("source_file"))
-               .join(held, list(RAW_PARTITIONS), "left_semi"))
-    data_schema = StructType([f for f in RAW_SCHEMA.fields if f.name not in RAW_PARTITIONS])
-    empty_partitions(spark, raw_dir, emptied, RAW_PARTITIONS, data_schema)
 
 
 def ingest_landing(slot_files: DataFrame, file_lines: DataFrame, raw_dir: str) -> DataFrame:

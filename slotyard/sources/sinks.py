@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from slotyard.schema import FILE_KEYS
 
@@ -30,6 +29,9 @@ LINES_PER_CHUNK = 1_000_000
 # The column that carries a row's line number, when the rows have one.
 LINE_COLUMN = "line_no"
 
+# True in the one row of each converted file that stands for the file itself.
+MARKER_COLUMN = "is_file_marker"
+
 
 def line_chunk(lines_per_chunk: int = LINES_PER_CHUNK):
     return F.floor((F.col(LINE_COLUMN) - F.lit(1)) / F.lit(lines_per_chunk))
@@ -56,74 +58,40 @@ def sorted_partitioned(rows: DataFrame, partition_by: tuple[str, ...] = FILE_KEY
     return spread.sortWithinPartitions(*order).drop(LINE_COLUMN)
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` exists (resolving a read of it fails if not)."""
-    try:
-        spark.read.schema("_probe STRING").parquet(folder)
-        return True
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return False
-        raise
-
-
-def overwrite_mode(spark: SparkSession, target: str, replace: str) -> str:
-    """``dynamic`` replaces only written partitions; into a folder that does not
-    exist yet a static write gives the same result without staging each
-    partition and renaming it at commit."""
-    if replace == "dynamic" and folder_exists(spark, target):
-        return "dynamic"
-    return "static"
-
-
 def write_partitioned_parquet(rows: DataFrame, target: str,
                               partition_by: tuple[str, ...] = FILE_KEYS,
                               sort_by: tuple[str, ...] = ("id",),
                               compression: str = "gzip",
                               replace: str = "dynamic",
-                              lines_per_chunk: int = LINES_PER_CHUNK) -> None:
+                              lines_per_chunk: int = LINES_PER_CHUNK,
+                              files: DataFrame | None = None) -> None:
     """Write sorted Parquet partitioned by ``partition_by``.
 
     ``replace='dynamic'`` replaces only the partitions that receive rows and
     keeps the others; ``'all'`` replaces the whole target.
+
+    ``files`` lists the partitions that the rows stand for, with or without
+    rows. Each gets a marker row, which ``read_partitioned_parquet`` leaves out,
+    so the partition of a file without rows is replaced like any other.
     """
+    if files is not None:
+        markers = files.select(*partition_by).distinct().withColumn(MARKER_COLUMN, F.lit(True))
+        if LINE_COLUMN in rows.columns:
+            markers = markers.withColumn(LINE_COLUMN, F.lit(1))
+        rows = rows.unionByName(markers, allowMissingColumns=True)
     arranged = sorted_partitioned(rows, partition_by, sort_by, lines_per_chunk)
-    mode = overwrite_mode(rows.sparkSession, target, replace)
+    mode = "dynamic" if replace == "dynamic" else "static"
     (arranged.write.mode("overwrite").option("compression", compression)
      .option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(target))
 
 
-# Characters written as %XX in partition folder names, as Hive-style layouts do.
-_PATH_ESCAPED = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(0x20)}
-
-
-def partition_folder(values: dict) -> str:
-    """The ``col=value/...`` folder a partitioned write uses for ``values``."""
-    def escape(value) -> str:
-        return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPED else ch for ch in str(value))
-    return "/".join(f"{name}={escape(value)}" for name, value in values.items())
-
-
-def empty_partitions(spark: SparkSession, target: str, emptied: DataFrame,
-                     partition_by: tuple[str, ...], data_schema: StructType,
-                     compression: str = "gzip") -> None:
-    """Replace the listed partitions with an empty dataset.
-
-    A dynamic overwrite only replaces partitions that receive rows, so a file
-    delivered again without rows would otherwise keep its old rows. Only the
-    partition keys of such files reach the driver, never data rows.
-    """
-    for row in emptied.select(*partition_by).distinct().toLocalIterator():
-        folder = f"{target.rstrip('/')}/{partition_folder(row.asDict())}"
-        (spark.createDataFrame([], data_schema).write.mode("overwrite")
-         .option("compression", compression).parquet(folder))
-
-
 def read_partitioned_parquet(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """Read a partitioned dataset back with the given schema, columns in its
     order (``line_no`` left out: it is never written)."""
     kept = StructType([f for f in schema.fields if f.name != LINE_COLUMN])
-    return spark.read.schema(kept).parquet(target).select(*kept.fieldNames())
+    with_marker = StructType([*kept.fields, StructField(MARKER_COLUMN, BooleanType())])
+    return (spark.read.schema(with_marker).parquet(target).where(F.col(MARKER_COLUMN).isNull())
+            .select(*kept.fieldNames()))
 
 
 def json_sink(rows: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,12 @@ def read_raw_stream(spark: SparkSession, raw_dir: str,
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_dir)
+    return reader.parquet(raw_dir).where("line_no > 0")
+
+
+def read_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of file lines (``feed_id, source_file, line_no, text``) as a stream."""
+    return spark.readStream.schema("feed_id long, source_file string, line_no int, text string").parquet(folder)
 
 
 def station_records(rows: DataFrame, key: str = "id") -> DataFrame:
@@ -55,4 +60,4 @@ def publish_rows_stream(rows: DataFrame, sink_dir: str, checkpoint: str,
 
 def read_published(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The records committed to the sink."""
-    return spark.read.parquet(sink_dir).select("partition_key", "data")
+    return spark.read.schema("partition_key string, data string").parquet(sink_dir)

@@ -5,6 +5,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from slotyard.sources.csv_lines import csv_scan, field_count, parse_station_lines
 from slotyard.sources.listing import landing_state
@@ -129,3 +130,13 @@ def test_scan_matches_brute_force(spark, folder):
     slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
     file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
     assert_same_bag(csv_scan(slot_files, file_lines).collect(), expected, "csv_scan")
+
+
+def test_a_number_or_slot_name_with_a_line_break_is_none(spark):
+    from slotyard.functions.numbers import strict_double, strict_int
+    from slotyard.functions.slots import slot_ts_of_name
+
+    rows = spark.createDataFrame([("49\r", "stations.203003120900.csv\n"), ("49\n", "x"),
+                                  ("49", "stations.203003120900.csv")], "n string, name string")
+    got = rows.select(strict_int(F.col("n")), strict_double(F.col("n")), slot_ts_of_name("name")).collect()
+    assert [[v is None for v in r] for r in got] == [[True] * 3, [True] * 3, [False] * 3]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from slotyard.operators import metrics
 from slotyard.operators.metrics import elevation_metrics
 from slotyard.operators.records import json_encode, typed_records
 from slotyard.plans import jobs
@@ -16,7 +17,8 @@ from slotyard.schema import STATION_ROW_COLUMNS
 from slotyard.sources import raw_zone, sinks, warehouse
 from slotyard.sources.csv_lines import csv_scan, parse_station_lines
 from slotyard.sources.listing import current_csv_files
-from tests.builders import REQUESTS_DDL, Deliveries, station_lines, utc
+from tests.builders import (FILE_LINES_DDL, REQUESTS_DDL, SLOT_FILES_DDL, Deliveries,
+                            station_lines, utc)
 from tests.support import assert_same_bag, data_dir
 
 T0 = utc("2030-03-12T09:00:00")
@@ -231,7 +233,7 @@ def test_batch_etl_runs_complete_or_allowed_hours_once(spark, tmp_path):
     appended = warehouse.read_warehouse_table(spark, f"{run}/wh", "min_max").collect()
     assert sorted(r.batch_hour.hour for r in appended) == [9, 10, 11]
     converted = spark.read.parquet(f"{run}/parquet")
-    assert converted.count() == 12 + 6 + 4
+    assert converted.where("is_file_marker IS NULL").count() == 12 + 6 + 4
     raw = raw_zone.read_raw(spark, f"{run}/raw")
     assert raw.select("source_file").distinct().count() == 6 + 6 + 4
 
@@ -319,3 +321,42 @@ def test_catalog_table_appends_once_per_key(spark, tmp_path):
     warehouse.append_new_to_catalog(more, name, ["feed_id", "batch_hour"], location)
     assert sorted(r.feed_id for r in spark.table(name).collect()) == [1, 2, 3]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_files_of_equal_name_stay_apart_in_the_raw_zone(spark, tmp_path):
+    first, second = "landing/f1/a/stations.203003120900.csv", "landing/f1/b/stations.203003120900.csv"
+    name, at = "stations.203003120900.csv", utc("2030-03-12 09:12:00")
+    slot_files = spark.createDataFrame([(1, 1, "landing", first, name, 10, at),
+                                        (2, 1, "landing", second, name, 10, at),
+                                        (3, 1, "landing", first, name, 0, at)], SLOT_FILES_DDL)
+    lines = spark.createDataFrame([(1, 1, "one"), (2, 1, "two")], FILE_LINES_DDL)
+    raw = str(tmp_path / "raw")
+    raw_zone.ingest_files(slot_files.where("file_id < 3"), lines, raw)
+    assert {r.text for r in raw_zone.read_raw(spark, raw).collect()} == {"one", "two"}
+    # The first file is delivered again without a byte.
+    raw_zone.ingest_files(slot_files.where("file_id = 3"), lines, raw)
+    assert {r.text for r in raw_zone.read_raw(spark, raw).collect()} == {"two"}
+
+
+def test_conversion_drops_rows_of_a_file_delivered_again_with_only_a_header(spark, tmp_path):
+    d = Deliveries()
+    slot = utc("2030-03-12 09:00:00")
+    d.add_slot(1, slot, station_lines(1, 2, 3))
+    slot_files, lines = d.frames(spark)
+    target = str(tmp_path / "parquet")
+    rows = csv_scan(slot_files, lines, with_line_no=True)
+    assert jobs.convert_job(rows, target, files=current_csv_files(slot_files)).count() == 3
+    d.add_slot(1, slot, station_lines(), delay_minutes=90)
+    slot_files, lines = d.frames(spark)
+    rows = csv_scan(slot_files, lines, with_line_no=True)
+    assert jobs.convert_job(rows, target, files=current_csv_files(slot_files)).count() == 0
+
+
+def test_station_hours_join_the_rows_of_all_feeds(spark):
+    d = Deliveries()
+    for feed, elevation in ((1, 10), (2, 30)):
+        d.add_slot(feed, utc("2030-03-12 09:10:00"), station_lines(elevation))
+    d.add_slot(1, utc("2030-03-12 10:00:00"), station_lines(50))
+    d.add(1, "other.csv", station_lines(70), utc("2030-03-12 10:30:00"))
+    rows = metrics.metrics_by_station_hour(csv_scan(*d.frames(spark))).orderBy("batch_hour").collect()
+    assert [tuple(r)[2:] for r in rows] == [(2, 10, 30, 20.0), (1, 50, 50, 50.0)]

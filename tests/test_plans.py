@@ -61,30 +61,10 @@ def test_one_scan_of_the_lines_for_all_three_metrics(spark):
     assert len(re.findall(r"Location: InMemoryFileIndex \[[^\]]*file_lines\.parquet", text)) == 1
 
 
-def test_file_list_is_broadcast_only_under_its_limit(spark):
+def test_planner_broadcasts_a_small_file_list(spark):
     from slotyard.sources.listing import current_csv_files, lines_of
 
-    path = data_dir("sf0.01")
-    slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
-    file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
-    small = plan_text(lines_of(current_csv_files(slot_files), file_lines))
-    assert "BroadcastHashJoin" in small
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        large = plan_text(lines_of(current_csv_files(slot_files), file_lines, broadcast_limit=10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in large and "BroadcastHashJoin" not in large
-
-
-def test_a_few_files_push_their_ids_into_the_line_scan(spark):
-    from slotyard.sources.listing import current_csv_files, lines_of
-
-    path = data_dir("sf0.01")
+    path = data_dir("sf0.1")
     slot_files = spark.read.parquet(f"{path}/slot_files.parquet")
     file_lines = spark.read.parquet(f"{path}/file_lines.parquet")
-    few = current_csv_files(slot_files).where("file_id IN (1, 2, 3)")
-    text = plan_text(lines_of(few, file_lines, pushdown_limit=10))
-    assert re.search(r"PushedFilters: \[.*In\(file_id, \[1,2,3\]\)", text)
-    many = plan_text(lines_of(current_csv_files(slot_files), file_lines, pushdown_limit=2))
-    assert not re.search(r"PushedFilters: \[.*In\(file_id", many)
+    assert "BroadcastHashJoin" in plan_text(lines_of(current_csv_files(slot_files), file_lines))

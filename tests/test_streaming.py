@@ -153,3 +153,12 @@ def test_record_table_as_a_folder_of_files(spark, tmp_path):
     write_records(spark, range(8, 15), str(folder / "stream_records.parquet" / "part-1.parquet"))
     got = entrypoints.stream_metrics(spark, str(folder)).collect()
     assert got[0].records == 14
+
+
+def test_text_after_the_object_makes_a_record_invalid(spark):
+    # Payloads made up for the test.
+    payloads = ['{"id":1,"elevation":5}', '{"id":1,"elevation":5} junk', '{"id":1}{"elevation":5}',
+                '{"id":1}],[5', '{"id":1,"id":2}', '[1]', '']
+    rows = [(n, "stations", "s", utc("2030-03-12 09:00:00"), "1", p) for n, p in enumerate(payloads)]
+    found = decode.stream_decode(spark.createDataFrame(rows, RECORDS_DDL)).orderBy("record_seq").collect()
+    assert [(r.valid, r.elevation) for r in found] == [(True, 5)] + [(False, None)] * 6
