@@ -37,7 +37,8 @@ FREQUENT_WORDS = 1 << 19
 # Counting and the filter are split by the first bits of a key.
 BUCKET_BITS = 7
 
-_BLOCK_CHARS = 12_000_000
+# Counting adds up more before the shuffle in larger blocks; scoring keeps several arrays for each.
+_COUNT_CHARS, _SCORE_CHARS = 8_000_000, 2_000_000
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0xEB44ACCAB455D165)
 _COUNTS = "pairs boolean, bucket int, keys binary, counts binary"
 
@@ -64,14 +65,14 @@ def token_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, _mix(before * np.uint64(0x9E3779B97F4A7C15) + keys), sizes
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list[str]]]:
+def _blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[tuple[list, list[str]]]:
     ids, texts, chars = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             ids.append(doc_id)
             texts.append(text or "")
             chars += len(text or "")
-            if chars >= _BLOCK_CHARS:
+            if chars >= most:
                 yield ids, texts
                 ids, texts, chars = [], [], 0
     if texts:
@@ -93,7 +94,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """Exact counts of words and pairs, in arrays of sorted keys and their counts by bucket."""
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, texts in _blocks(batches):
+        for _, texts in _blocks(batches, _COUNT_CHARS):
             words, pairs, _ = token_keys(texts)
             yield _rows(False, *np.unique(words, return_counts=True))
             yield _rows(True, *np.unique(pairs, return_counts=True))
@@ -216,7 +217,7 @@ def word_scores(docs: DataFrame, training: Column) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, known_counts, parts = shared.value
-        for ids, texts in _blocks(batches):
+        for ids, texts in _blocks(batches, _SCORE_CHARS):
             keys, pairs, sizes = token_keys(texts)
             first = np.cumsum(sizes) - sizes
             distinct, at = np.unique(keys, return_inverse=True)
