@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 
 from slotyard.llm.chunks import ChunkTable
 
+# Results leave a worker in batches of so many rows, which keeps few of them in memory.
+ROWS_OUT = 500
+
 MARKER = "▁"
 _MARKED_WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
 _MARKER_RUN = re.compile(f"^ |[ {MARKER}]{{2}}|{MARKER}")
@@ -79,6 +82,25 @@ def encode(text: Column, model_file: str) -> Column:
     return ids_of(text)
 
 
+def round_trip(text: Column, model_file: str) -> Column:
+    """The ids that ``encode`` gives, and as ``text`` what ``decode`` makes of them.
+
+    One Python worker does both, so the ids of a text are not sent back to another one.
+    """
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model, table = _load(model_file)
+        end = array("I", [model.eos_id()]).tobytes()
+        for texts in batches:
+            for at in range(0, len(texts), ROWS_OUT):
+                ids = [np.frombuffer(i + end, "i4") for i in table.encode(texts.iloc[at:at + ROWS_OUT])]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "text": [model.decode(i.tolist()) for i in ids]})
+
+    return both(text)
+
+
 def decode(ids: Column, model_file: str) -> Column:
     """The text that the library's ``decode`` makes of the ids."""
 

@@ -26,10 +26,11 @@ def _tokenizer(name: str) -> str:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to SentencePiece ids and decoded again, as digests."""
     model = _tokenizer("piece_bpe_32k.model")
-    ids = _documents(spark, data_dir).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+    coded = _documents(spark, data_dir).select("doc_id", pieces.round_trip(F.col("text"), model).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,12 @@ def test_chat_examples_read_back(spark):
 def test_pieces_equal_the_library(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
-    rows = docs.select("text", pieces.encode(F.col("text"), file).alias("found")).select(
+    rows = docs.select("text", pieces.encode(F.col("text"), file).alias("found"),
+                       pieces.round_trip(F.col("text"), file).alias("both")).select(
         "*", pieces.decode(F.col("found"), file).alias("back")).collect()
     for row in rows:
         ids = model.encode(row.text or "") + [model.eos_id()]
-        assert (row.found, row.back) == (ids, model.decode(ids))
+        assert (row.found, row.back) == (ids, model.decode(ids)) == tuple(row.both)
 
 
 def test_edit_distance_and_index_keys(spark):
