@@ -96,20 +96,26 @@ def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.missing_slots(_status(spark, data_dir)[1])
 
 
+def _copy_restored(copies: DataFrame, file_lines: DataFrame, folder: str) -> None:
+    """Writes copied deliveries and their lines as tables ``slot_files`` and
+    ``file_lines`` of ``folder``, to be added to those of the same name."""
+    copies.drop("copied_from").write.parquet(table_path(folder, "slot_files"))
+    calendar.copied_lines(copies, file_lines).write.parquet(table_path(folder, "file_lines"))
+
+
 def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing slots, and which the upstream copies restore.
 
-    The restored files join the delivered set: their copies into landing are
-    written as new landing deliveries to a table of their own,
-    ``landing_copies``, stamped with the time of the run.
+    The restored files join the delivered set: they are copied into landing
+    with their lines (see ``_copy_restored``), stamped with the time of the run.
     """
-    feeds, slot_files = _tables(spark, data_dir, "feeds", "slot_files")
+    feeds, slot_files, file_lines = _tables(spark, data_dir, "feeds", "slot_files", "file_lines")
     status = calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
     status = status.checkpoint(eager=True)
     restored = (status.where(F.col("restored"))
                 .withColumn("copied_at", F.current_timestamp()))
     copies = calendar.landing_copies(restored, feeds, slot_files, copied_at="copied_at")
-    copies.write.parquet(f"{new_run_dir(spark, 'backfill_slots')}/landing_copies")
+    _copy_restored(copies, file_lines, new_run_dir(spark, "backfill_slots"))
     return calendar.backfill_slots(status)
 
 
@@ -151,15 +157,15 @@ def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_batch_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch request: missing slots of the hour and whether each is restorable.
 
-    The restorable files are copied into landing: their new landing deliveries
-    are written to a table of their own, ``landing_copies``.
+    The restorable files are copied into landing with their lines (see
+    ``_copy_restored``).
     """
-    feeds, slot_files, requests = _tables(spark, data_dir, "feeds", "slot_files",
-                                          "batch_requests")
+    feeds, slot_files, file_lines, requests = _tables(spark, data_dir, "feeds", "slot_files",
+                                                      "file_lines", "batch_requests")
     status = calendar.attach_status(calendar.request_slots(requests), slot_files)
     status = status.checkpoint(eager=True)
     copies = calendar.landing_copies(status.where(F.col("restored")), feeds, slot_files)
-    copies.write.parquet(f"{new_run_dir(spark, 'validate_batch_hour')}/landing_copies")
+    _copy_restored(copies, file_lines, new_run_dir(spark, "validate_batch_hour"))
     return calendar.missing_in_requests(status)
 
 

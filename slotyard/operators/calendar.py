@@ -239,21 +239,34 @@ def validate_batch_hour(batch_requests: DataFrame, slot_files: DataFrame,
 
 def landing_copies(restorations: DataFrame, feeds: DataFrame, slot_files: DataFrame,
                    copied_at: str = "requested_at") -> DataFrame:
-    """New landing deliveries for restored slots: the upstream file copied into
-    the feed's landing folder at ``copied_at``, in ``slot_files`` layout.
+    """New landing deliveries for restored slots: each upstream file copied once
+    into its feed's landing folder, in ``slot_files`` layout plus ``copied_from``.
 
     ``restorations`` needs ``feed_id, file_name, upstream_file_id`` and the
-    ``copied_at`` column; the copy keeps the upstream ``file_id`` so that its
-    lines stay linked.
+    ``copied_at`` column. A copy never arrives before a delivery that is already
+    in landing, so it becomes the current one. Its ``file_id`` is the upstream
+    one moved past all ids in use: unique, and the same if a task runs again.
     """
     upstream = slot_files.select(F.col("file_id").alias("upstream_file_id"), "byte_size")
+    landed = (slot_files.where("zone = 'landing'").groupBy("feed_id", "file_name")
+              .agg(F.max("delivered_at").alias("last_landed")))
+    ids_in_use = slot_files.agg(F.max("file_id") - F.min("file_id") + 1).scalar()
     folder = F.regexp_replace(F.col("landing_dir"), "/+$", "")
     copies = (restorations.where(F.col("upstream_file_id").isNotNull())
               .groupBy("feed_id", "file_name", "upstream_file_id")
-              .agg(F.min(copied_at).alias("delivered_at")))
+              .agg(F.min(copied_at).alias("copied_at")))
     return (copies.join(upstream, "upstream_file_id")
             .join(feeds.select("feed_id", "landing_dir"), "feed_id")
-            .select(F.col("upstream_file_id").alias("file_id"), "feed_id",
+            .join(landed, ["feed_id", "file_name"], "left")
+            .select((F.col("upstream_file_id") + ids_in_use).alias("file_id"), "feed_id",
                     F.lit("landing").alias("zone"),
                     F.concat(folder, F.lit("/"), F.col("file_name")).alias("path"),
-                    "file_name", "byte_size", "delivered_at"))
+                    "file_name", "byte_size",
+                    F.greatest("copied_at", "last_landed").alias("delivered_at"),
+                    F.col("upstream_file_id").alias("copied_from")))
+
+
+def copied_lines(copies: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """The lines of ``landing_copies``, in ``file_lines`` layout."""
+    ids = copies.select(F.col("file_id").alias("copy_id"), F.col("copied_from").alias("file_id"))
+    return file_lines.join(ids, "file_id").select(F.col("copy_id").alias("file_id"), "line_no", "text")

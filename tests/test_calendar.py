@@ -2,9 +2,9 @@
 
 from datetime import timedelta
 
-
 from slotyard.operators import calendar, deliveries
-from tests.builders import Deliveries, feeds_frame, station_lines, utc
+from slotyard.sources.csv_lines import csv_scan
+from tests.builders import REQUESTS_DDL, Deliveries, feeds_frame, station_lines, utc
 
 START, END = "2030-03-12 00:00:00", "2030-03-12 06:00:00"
 H = [utc(f"2030-03-12T0{h}:00:00") for h in range(6)]
@@ -152,20 +152,26 @@ def test_late_and_redelivered(spark):
 
 
 def test_restored_files_are_copied_into_landing(spark):
-    _, slot_files, _ = scenario(spark)
-    feeds = spark.createDataFrame(
-        [(1, "nw00001", "landing/f1/", "upstream/f1/csv", H[0], None)],
-        "feed_id BIGINT, feed_code STRING, landing_dir STRING, upstream_dir STRING, "
-        "active_from TIMESTAMP, active_until TIMESTAMP")
+    built, slot = Deliveries(), utc("2030-03-12T05:00:00")
+    lost, kept = slot, slot.replace(minute=10)
+    source = built.add_slot(1, lost, station_lines(7, 8), zone="upstream")
+    # An empty delivery that arrives after the request; the copy must still replace it.
+    built.add_slot(1, lost, None, delay_minutes=600)
+    built.add_slot(1, kept, station_lines(9))
+    slot_files, file_lines = built.frames(spark)
+    feeds = feeds_frame(spark, [(1, slot, None)])
     requests = spark.createDataFrame(
         [(1, 1, "20300312", "5", utc("2030-03-12T09:00:00"), None),
-         (2, 1, "20300312", "05", utc("2030-03-12T10:00:00"), None)],
-        "request_id BIGINT, feed_id BIGINT, batch_date STRING, batch_hour STRING, "
-        "requested_at TIMESTAMP, allow_incomplete BOOLEAN")
-    status = calendar.attach_status(calendar.request_slots(requests), slot_files)
-    copies = calendar.landing_copies(status.where("restored"), feeds, slot_files).collect()
-    upstream = {r.file_name: r for r in slot_files.where("zone = 'upstream'").collect()}
-    assert [(c.path, c.zone, c.delivered_at.hour) for c in copies] == \
-        [("landing/f1/stations.203003120500.csv", "landing", 9)]
-    source = upstream["stations.203003120500.csv"]
-    assert (copies[0].file_id, copies[0].byte_size) == (source.file_id, source.byte_size)
+         (2, 1, "20300312", "05", utc("2030-03-12T10:00:00"), None)], REQUESTS_DDL)
+    wanted = calendar.request_slots(requests)
+    restored = calendar.attach_status(wanted, slot_files).where("restored")
+    copies = calendar.landing_copies(restored, feeds, slot_files)
+    (copy,) = copies.collect()
+    assert copy.copied_from == source and copy.file_id > len(built.files)
+    assert copy.path == "landing/f1/stations.203003120500.csv"
+    files = slot_files.unionByName(copies.drop("copied_from"))
+    lines = file_lines.unionByName(calendar.copied_lines(copies, file_lines))
+    after = calendar.attach_status(wanted, files)
+    assert {r.slot_ts.minute for r in after.where("delivered").collect()} == {0, 10}
+    assert after.where("restored").count() == 0
+    assert sorted(r.elevation for r in csv_scan(files, lines).collect()) == [7, 8, 9]
