@@ -1,11 +1,16 @@
-"""Near-duplicate lines by a segment-partition edit join.
+"""Near-duplicate lines by an exact edit join.
 
-Two lines at most ``MAX_EDITS`` edits apart keep one of ``MAX_EDITS + 1`` segments
+The longer of two lines says how many edits may lie between them: one for each
+``CHARS_PER_EDIT`` characters, and ``MAX_EDITS`` at least.
+
+Lines of fewer than ``LONG_CHARS`` characters keep one of ``MAX_EDITS + 1`` segments
 unchanged, since each edit touches one segment only. Every distinct line is indexed
 under its length and the hash of each of its segments, and probes the index
 of its own and slightly smaller lengths with those of its substrings that such a segment could
-have become. Lines that meet are verified by edit distance, computed for all
-cells of a diagonal band at once as bits of one number.
+have become. Longer lines would need too many such substrings. But edits leave a
+run of characters whole that is long enough to hold a window of ``GRAM``-character
+grams, and both lines are indexed under the gram of least hash in each of their windows,
+with its rough place and their rough length. Lines that meet are verified by edit distance.
 
 Lines of fewer than ``LEAST_CHARS`` characters are left alone. Equal or close
 lines, directly or through others, form a class; its first line by document id
@@ -14,6 +19,8 @@ and place stays and the others are repeats. NULL texts have no lines.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +28,21 @@ from slotyard.llm.linking import linked_classes
 from slotyard.llm.storage import stored
 
 MAX_EDITS = 2
+CHARS_PER_EDIT = 20
 LEAST_CHARS = 30
 SEGMENTS = MAX_EDITS + 1
+LONG_CHARS = CHARS_PER_EDIT * (MAX_EDITS + 1)
+GRAM = 12
+# Long lines are indexed by classes of length, each longer by this factor, and by places
+# in cells of a quarter of the least length.
+CLASS_GROWTH, CELLS = 1.25, 4
+# Characters that are counted to tell lines apart before their edit distance is taken.
+COUNTED = "etaoinsrhldcu ."
+
+
+def most_edits(longer: Column) -> Column:
+    """How many edits may lie between two lines, by the length of the longer one."""
+    return F.greatest(F.lit(MAX_EDITS), F.floor(longer / CHARS_PER_EDIT)).cast("int")
 
 
 def _segment(length: Column, number: int) -> tuple[Column, Column]:
@@ -33,8 +53,7 @@ def _segment(length: Column, number: int) -> tuple[Column, Column]:
             size + F.when(F.lit(number) >= short, 1).otherwise(0))
 
 
-def index_keys(line: Column) -> Column:
-    """The buckets under which a line is indexed or probes for others."""
+def _segment_keys(line: Column) -> Column:
     n, keys = F.length(line), []
     for less in range(MAX_EDITS + 1):
         for number in range(SEGMENTS):
@@ -45,56 +64,68 @@ def index_keys(line: Column) -> Column:
             highest = min(number, less + (MAX_EDITS - number))
             keys += [F.xxhash64(n - less, F.lit(number), F.substring(line, start + 1 + shift, size))
                      for shift in range(lowest, highest + 1)]
-    return F.array_distinct(F.array(*keys))
+    return F.array(*keys)
+
+
+def _length_class(length: Column) -> Column:
+    return F.floor(F.log(length) / math.log(CLASS_GROWTH)).cast("int")
+
+
+def _gram_keys(line: Column) -> Column:
+    n = F.length(line)
+    edits = F.greatest(F.lit(MAX_EDITS + 1), F.floor(n / CHARS_PER_EDIT))
+    # Of 20 e characters or more, e edits leave 19 e at least, in e + 1 runs at most.
+    run = F.ceil((CHARS_PER_EDIT - 1) * edits / (edits + 1))
+    # Each gram as one number: bits of its hash above its place.
+    grams = F.transform(F.sequence(F.lit(0), n - GRAM), lambda at: F.shiftleft(
+        F.xxhash64(F.substring(line, at + 1, F.lit(GRAM))), 31).bitwiseOR(at.cast("long")))
+    # A line is in the next class, and a gram in the next cell, if a close one can be.
+    longest = n * CHARS_PER_EDIT / (CHARS_PER_EDIT - 1) + 1
+    classes = F.transform(F.array_distinct(F.array(_length_class(n), _length_class(longest))),
+                          lambda own: F.struct(own.alias("own"), F.pow(F.lit(CLASS_GROWTH), own).alias("low")))
+
+    def least(of: Column) -> Column:
+        return F.array_distinct(F.transform(
+            F.sequence(F.lit(0), F.size(of["grams"]) - of["window"]),
+            lambda start: F.least(*[F.when(of["window"] > at, F.get(of["grams"], start + at))
+                                    for at in range(CHARS_PER_EDIT - GRAM)])))
+
+    def keys(gram: Column, own: Column) -> Column:
+        start = gram.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
+        cell = lambda at: F.floor(at * CELLS / own["low"])
+        reach = own["low"] * CLASS_GROWTH / CHARS_PER_EDIT
+        return F.transform(F.array_distinct(F.array(cell(start), cell(start + reach))),
+                           lambda place: F.xxhash64(
+                               own["own"], place, F.substring(line, start + 1, F.lit(GRAM))))
+
+    # An array of one, so that what it holds is computed once for each line.
+    line_parts = F.array(F.struct(grams.alias("grams"), (run - GRAM + 1).cast("int").alias("window"),
+                                  classes.alias("classes")))
+    return F.flatten(F.flatten(F.transform(line_parts, lambda of: F.transform(least(of), lambda gram: F.flatten(
+        F.transform(of["classes"], lambda own: keys(gram, own)))))))
 
 
-def edits(one: Column, other: Column) -> Column:
-    """Edit distance of two arrays of characters, NULL beyond ``MAX_EDITS``.
+def index_keys(line: Column) -> Column:
+    """The buckets under which a line is indexed or probes for others."""
+    n, none = F.length(line), F.array().cast("array<bigint>")
+    # The shorter of two close lines can lie below the bound.
+    long = n >= LONG_CHARS - MAX_EDITS - 1
+    return F.array_distinct(F.concat(F.when(n < LONG_CHARS, _segment_keys(line)).otherwise(none),
+                                     F.when(long, _gram_keys(line)).otherwise(none)))
 
-    Bit ``MAX_EDITS + d`` of number e says that, with as many characters of
-    ``other`` read, e edits lead to a place d further in ``one``.
-    """
-    levels, middle = range(MAX_EDITS + 1), 1 << MAX_EDITS
-    mask = (1 << (2 * MAX_EDITS + 1)) - 1
-
-    def spread(kept: list[Column], before: list[Column] | None) -> Column:
-        reached: list[Column] = []
-        for e in levels:
-            now = kept[e]
-            if e:
-                skipped = F.shiftleft(reached[e - 1], 1).bitwiseAND(F.lit(mask))
-                now = now.bitwiseOR(skipped)
-                if before:
-                    now = now.bitwiseOR(before[e - 1]).bitwiseOR(F.shiftright(before[e - 1], 1))
-            reached.append(now)
-        return F.array(*reached)
-
-    # Per character of ``other``: which places of the band hold the same one.
-    same = F.transform(other, lambda char, at: sum((
-        F.when(F.get(one, at + d) == char, 1 << (MAX_EDITS + d)).otherwise(0)
-        for d in range(-MAX_EDITS, MAX_EDITS + 1)), F.lit(0)))
-
-    def read(reached: Column, equal: Column) -> Column:
-        before = [reached[e] for e in levels]
-        return spread([b.bitwiseAND(equal) for b in before], before)
-
-    start = spread([F.lit(middle if e == 0 else 0) for e in levels], None)
-    last = F.call_function("shiftleft", F.lit(1), F.size(one) - F.size(other) + MAX_EDITS)
-    result = F.aggregate(same, start, read, lambda reached: F.coalesce(*[
-        F.when(reached[e].bitwiseAND(last) != 0, e) for e in levels]))
-    return F.when(F.abs(F.size(one) - F.size(other)) <= MAX_EDITS, result)
-
-
-def parity(chars: Column) -> Column:
-    """Bit by bit, whether the characters hashed to it are an odd number."""
-    return F.aggregate(chars, F.lit(0).cast("long"), lambda bits, char: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(char), F.lit(64)))))
+
+def edits(one: Column, other: Column) -> Column:
+    """Edit distance of two lines, NULL beyond ``most_edits``."""
+    most = most_edits(F.greatest(F.length(one), F.length(other)))
+    found = F.call_function("levenshtein", one, other, most)
+    return F.when(found >= 0, found)
 
 
 def may_be_close() -> Column:
     """Each edit changes the length by one at most, and the counts of two characters."""
-    return ((F.abs(F.col("o.size") - F.col("p.size")) <= MAX_EDITS)
-            & (F.bit_count(F.col("o.parity").bitwiseXOR(F.col("p.parity"))) <= 2 * MAX_EDITS))
+    most = most_edits(F.greatest("o.size", "p.size"))
+    apart = sum((F.abs(F.col("o.counts")[i] - F.col("p.counts")[i]) for i in range(len(COUNTED))), F.lit(0))
+    return (F.abs(F.col("o.size") - F.col("p.size")) <= most) & (apart <= 2 * most)
 
 
 def line_repeats(docs: DataFrame) -> DataFrame:
@@ -104,29 +135,26 @@ def line_repeats(docs: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.length("line") >= LEAST_CHARS))
-    keyed = stored(lines.select("doc_id", "at", F.xxhash64("line").alias("id"),
-                                index_keys(line).alias("keys")), "lines")
-    firsts = stored(keyed.groupBy("id").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies")),
-        "distinct_lines")
-    members = keyed.select(F.explode("keys").alias("bucket"), "id").distinct()
-
-    def texts(ids: DataFrame) -> DataFrame:
-        places = firsts.join(ids.distinct(), "id").select("id", "first.doc_id", "first.at")
-        chars = docs.select("doc_id", "text").join(places, "doc_id").select(
-            "id", F.split(F.get(F.split("text", "\n"), F.col("at")), "").alias("chars"))
-        return stored(chars.select("id", "chars", F.size("chars").alias("size"),
-                                   parity(F.col("chars")).alias("parity")), "line_texts")
+             .where(F.length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line")))
+    firsts = stored(lines.groupBy("id").agg(
+        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
+        F.first("line").alias("line")), "distinct_lines")
+    sketches = stored(firsts.select("id", F.length(line).alias("size"), F.array(*[
+        F.length(line) - F.length(F.replace(line, F.lit(char), F.lit(""))) for char in COUNTED])
+        .alias("counts")), "line_sketches")
+    # No line is without keys; a plain explode would compute them again to filter such lines.
+    members = stored(firsts.select(F.explode_outer(index_keys(line)).alias("bucket"), "id"), "line_keys")
 
     def close(pairs: DataFrame) -> DataFrame:
-        own = texts(pairs.select(F.col("a").alias("id")).union(pairs.select("b")))
-        both = pairs.join(own.alias("o"), F.col("a") == F.col("o.id")).join(
-            own.alias("p"), F.col("b") == F.col("p.id"))
-        return both.where(may_be_close() & edits(F.col("o.chars"), F.col("p.chars")).isNotNull())
+        both = pairs.join(sketches.alias("o"), F.col("a") == F.col("o.id")).join(
+            sketches.alias("p"), F.col("b") == F.col("p.id"))
+        likely = stored(both.where(may_be_close()).select("a", "b"), "likely_pairs")
+        texts = likely.join(firsts.alias("o"), F.col("a") == F.col("o.id")).join(
+            firsts.alias("p"), F.col("b") == F.col("p.id"))
+        return texts.where(edits(F.col("o.line"), F.col("p.line")).isNotNull())
 
     def candidates(rest: DataFrame) -> DataFrame:
-        rest = rest.join(texts(rest.select("id")).drop("chars"), "id")
+        rest = rest.join(sketches, "id")
         one, other = rest.alias("o"), rest.alias("p")
         return one.join(other, (F.col("o.bucket") == F.col("p.bucket"))
                         & (F.col("o.class_id") < F.col("p.class_id")) & may_be_close()
@@ -137,7 +165,7 @@ def line_repeats(docs: DataFrame) -> DataFrame:
     kept = named.groupBy("class_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
     repeated = stored(named.select("id", "class_id").join(kept.where("copies > 1"), "class_id")
                       .select("id", "kept"), "repeated_lines")
-    return (keyed.select("doc_id", "at", "id").join(repeated, "id")
+    return (lines.select("doc_id", "at", "id").join(repeated, "id")
             .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("at") != F.col("kept.at")))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
                 "at", F.col("kept.doc_id").alias("of_doc_id"), F.col("kept.at").alias("of_at"))))

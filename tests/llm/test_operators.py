@@ -71,19 +71,19 @@ def test_pieces_equal_the_library(docs):
 
 def test_edit_distance_and_index_keys(spark):
     draw, pairs = random.Random(3), []
-    for _ in range(400):
-        one = draw.choices("abc é", k=draw.randrange(30, 45))
+    for n in range(1200):
+        one = draw.choices("abc é", k=draw.randrange(30, 45) if n < 400 else draw.randrange(45, 400))
         other = list(one)
-        for _ in range(draw.randrange(4)):
+        for _ in range(draw.randrange(4) if n < 400 else len(one) // 20 + draw.randrange(3)):
             at = draw.randrange(len(other))
             other[at:at + draw.randrange(2)] = draw.choice(["", "x", "é"])
         pairs.append(("".join(one), "".join(other)))
     frame = spark.createDataFrame(pairs, "a string, b string")
-    rows = frame.select(F.levenshtein("a", "b").alias("true"), line_dedup.edits(
-        F.split("a", ""), F.split("b", "")).alias("found"), F.arrays_overlap(
+    rows = frame.select("a", "b", F.levenshtein("a", "b").alias("true"), line_dedup.edits(
+        F.col("a"), F.col("b")).alias("found"), F.arrays_overlap(
         line_dedup.index_keys(F.col("a")), line_dedup.index_keys(F.col("b"))).alias("met")).collect()
     for row in rows:
-        close = row.true <= line_dedup.MAX_EDITS
+        close = row.true <= max(2, max(len(row.a), len(row.b)) // 20)
         assert row.found == (row.true if close else None)
         assert row.met or not close
 
@@ -98,6 +98,15 @@ def test_repeated_lines_go(spark):
     assert line_dedup.drop_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_long_line_with_another_word_is_a_repeat(spark):
+    line = " ".join(words(5, 40))
+    changed = line.replace(words(5, 40)[20], "replaced", 1)
+    frame = spark.createDataFrame([(1, line), (2, f"own\n{changed}"), (3, " ".join(words(6, 40)))],
+                                  "doc_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.lines] for r in line_dedup.line_repeats(frame).collect()}
+    assert found == {2: [(1, 1, 0)]}
+
+
 def test_secrets_equal_plain_searches(docs):
     rows = docs.select("text", secret_scan.secret_spans(F.col("text")).alias("found")).collect()
     for row in rows:
