@@ -7,8 +7,8 @@ finds the level by probing for 0, 1, 2 and so on until a probe fails, and a
 false positive can only raise a count by a level or so. Probabilities of pairs
 are interpolated with those of words, which have one added to every count.
 
-The filter has a fixed size and is sent to every worker. ``fitting_level`` leaves out
-the rarest pairs, as few as the size demands, and never pairs that occur more often. Exact counts
+The filter holds every word and pair, so its size follows the number of entries. It is
+sent whole to every worker, whose memory must have room for it. Exact counts
 (``word_scores``) don't depend on it: frequent words are looked up in a table of
 bounded size, all others in a join.
 
@@ -29,7 +29,6 @@ from slotyard.llm.storage import stored
 
 BASE = 1.5
 PAIR_WEIGHT = 0.6
-FILTER_BYTES = 1 << 26
 # At 12 bits and two probes for each entry about one in forty probes is wrong.
 BITS_PER_ENTRY, PROBES = 12, 2
 # Most words in the table of frequent words; it takes 16 bytes for each.
@@ -135,41 +134,33 @@ def level_sizes(counts: DataFrame) -> dict[tuple[bool, int], int]:
             for r in rows.groupBy("pairs", "level").agg(F.sum("n").alias("n")).collect()}
 
 
-def fitting_level(sizes: dict[tuple[bool, int], int]) -> int:
-    """The least level of pairs with which all entries fit the filter."""
-    room = 8 * FILTER_BYTES // BITS_PER_ENTRY
-    room -= sum((level + 1) * n for (pairs, level), n in sizes.items() if not pairs)
-    top = max((level for _, level in sizes), default=0) + 1
-    for least in range(top, -1, -1):
-        if sum((level + 1) * n for (pairs, level), n in sizes.items() if pairs and level >= least) > room:
-            return least + 1
-    return 0
+def part_bytes(sizes: dict[tuple[bool, int], int]) -> int:
+    """Bytes of the filter for each bucket, with room for all entries."""
+    entries = sum((level + 1) * n for (_, level), n in sizes.items())
+    return (entries * BITS_PER_ENTRY >> BUCKET_BITS + 3) + 64
 
 
-def _bits(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-    """Where an entry's bit lies within the part of the filter for its bucket."""
-    part = np.uint64((8 * FILTER_BYTES >> BUCKET_BITS) - 1)
+def _bits(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Where an entry's bit lies within the ``size`` bytes of the filter for its bucket."""
     return (_mix(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-            & part).astype("i8")
+            % np.uint64(8 * size)).astype("i8")
 
 
-def build_filter(counts: DataFrame, least_pair_level: int) -> np.ndarray:
-    """The filter's bytes, one row for each bucket; ``FILTER_BYTES`` in all."""
+def build_filter(counts: DataFrame, size: int) -> np.ndarray:
+    """The filter's bytes, one row of ``size`` for each bucket."""
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        part = np.zeros(8 * FILTER_BYTES >> BUCKET_BITS, bool)
+        part = np.zeros(8 * size, bool)
         for row in rows.itertuples():
             keys, found = _table(row.keys, row.counts, row.pairs)
             levels = _levels(found)
-            if row.pairs:
-                keys, levels = keys[levels >= least_pair_level], levels[levels >= least_pair_level]
             for level in range(int(levels.max(initial=-1)) + 1):
                 keys, levels = keys[levels >= level], levels[levels >= level]
                 for probe in range(PROBES):
-                    part[_bits(keys, level, probe)] = True
+                    part[_bits(keys, level, probe, size)] = True
         return pd.DataFrame({"bucket": [rows["bucket"].iloc[0]], "part": [np.packbits(part).tobytes()]})
 
-    found = np.zeros((1 << BUCKET_BITS, FILTER_BYTES >> BUCKET_BITS), "u1")
+    found = np.zeros((1 << BUCKET_BITS, size), "u1")
     for row in counts.groupBy("bucket").applyInPandas(fill, "bucket int, part binary").toLocalIterator():
         found[row["bucket"]] = np.frombuffer(row["part"], "u1")
     return found
@@ -181,7 +172,7 @@ def probe_counts(parts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype("i8")
     while len(own):
         for probe in range(PROBES):
-            bits = _bits(keys[own], level, probe)
+            bits = _bits(keys[own], level, probe, parts.shape[1])
             own = own[(parts[bucket[own], bits >> 3] >> (7 - (bits & 7)).astype("u1")) & 1 == 1]
         levels[own], level = level, level + 1
     return np.where(levels < 0, 0.0, np.where(levels == 0, 1.0, BASE ** (levels + 0.5)))
@@ -212,7 +203,7 @@ def word_scores(docs: DataFrame, training: Column) -> DataFrame:
     rows = words.where(F.col("n") >= least).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast((
         rows["key"].to_numpy("i8"), rows["n"].to_numpy("f8"),
-        build_filter(counts, fitting_level(sizes))))
+        build_filter(counts, part_bytes(sizes))))
     total = float(n_tokens + n_words + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -202,6 +202,16 @@ def test_word_scores(docs, monkeypatch):
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in own))
 
 
+def test_the_filter_has_room_for_every_pair(docs):
+    sizes = {(False, 0): 10_000_000, (True, 0): 80_000_000, (True, 3): 1_000_000}
+    entries = 94_000_000
+    assert 8 * ngram_lm.part_bytes(sizes) << ngram_lm.BUCKET_BITS >= ngram_lm.BITS_PER_ENTRY * entries
+    counts = ngram_lm.count_ngrams(docs)
+    parts = ngram_lm.build_filter(counts, ngram_lm.part_bytes(ngram_lm.level_sizes(counts)))
+    words_found, pairs, _ = ngram_lm.token_keys([t or "" for t in odd_texts()])
+    assert (ngram_lm.probe_counts(parts, np.concatenate([words_found, pairs])) > 0).all()
+
+
 def test_winnowing_finds_shared_passages(spark):
     shared = " ".join(words(4, winnowing.GRAM_WORDS + winnowing.WINDOW - 1))
     texts = [None, "", "a b", "a  b", *[" ".join(words(n, 50)) + f" {shared} " + " ".join(words(n + 9, 30))
