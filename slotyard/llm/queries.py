@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotyard.llm import (bagminhash, line_dedup, ngram_lm, outliers, packing, pieces, resharding,
-                          secret_scan)
+from slotyard.llm import (bagminhash, license_scan, line_dedup, ngram_lm, outliers, packing, pieces,
+                          resharding, secret_scan, vector_codes)
+from slotyard.llm.storage import stored
 from slotyard.session import new_run_dir
 from slotyard.sources.tables import read_table
 
@@ -89,3 +90,23 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = ngram_lm.word_scores(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, from phrases that name one and sentences that state one."""
+    found = license_scan.scan(_documents(spark, data_dir))
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min("places").cast("long").alias("first_word"),
+                        F.array_max("places").cast("long").alias("last_word"),
+                        F.array_join("phrase_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code and error, and the total error of its label."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+    coded = stored(coded.select("vec_id", "label", "code", "error"), "vector_codes")
+    totals = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")),
+                    "label_errors")
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
