@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotyard.operators import (calendar, deliveries, health, metrics, quality, reconcile,
-                                records)
-from slotyard.plans import jobs
+from slotyard.operators import (anomalies, calendar, deliveries, health, metrics, nearby,
+                                publication, quality, reconcile, records)
+from slotyard.plans import history, jobs, summaries
 from slotyard.functions.slots import hour_of_request
-from slotyard.session import new_run_dir, use_utc
-from slotyard.sources import csv_lines, raw_zone, sinks, warehouse
+from slotyard.session import new_run_dir, shared_dir, use_utc
+from slotyard.sources import csv_lines, map_archive, raw_zone, sinks, warehouse
 from slotyard.sources.listing import current_csv_files
 from slotyard.sources.tables import read_table, table_path
-from slotyard.streaming import decode, publish
+from slotyard.streaming import archive, decode, publish, retries, sessions
 from slotyard.streaming import metrics as stream_metrics_mod
 
 # The report range of the slot calendars, UTC.
@@ -251,6 +251,23 @@ def position_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.position_jitter(_scan(spark, data_dir))
 
 
+def elevation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station hours with an elevation over 10 metres from the station's usual one."""
+    return anomalies.elevation_anomalies(_scan(spark, data_dir))
+
+
+def nearby_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations under different ids at most 500 metres apart."""
+    return nearby.nearby_stations(nearby.station_positions(_scan(spark, data_dir)))
+
+
+def station_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's site: stations linked by steps of at most 500 metres."""
+    positions = nearby.station_positions(_scan(spark, data_dir))
+    shared_dir(spark)
+    return nearby.station_sites(positions.checkpoint(eager=True))
+
+
 def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station id: its latest name, address, position and elevation."""
     return metrics.station_registry(_scan(spark, data_dir, with_line_no=True))
@@ -352,6 +369,35 @@ def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.metrics_job(_scan(spark, data_dir), store)
 
 
+def metrics_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics job run once per batch request, each on the files delivered by then."""
+    requests, slot_files, file_lines = _tables(spark, data_dir, "batch_requests", "slot_files", "file_lines")
+    store = f"{new_run_dir(spark, 'metrics_run_history')}/warehouse"
+    return history.metrics_run_history(requests, slot_files, file_lines, store)
+
+
+def metrics_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of any 24 hours, from one stored summary per feed and hour."""
+    slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
+    store = f"{new_run_dir(spark, 'metrics_last_day')}/warehouse"
+    return summaries.metrics_last_hours(summaries.refresh_summaries(slot_files, file_lines, store),
+                                        REPORT_START, REPORT_END)
+
+
+def metrics_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly metrics that later deliveries corrected: as first reported, and final."""
+    slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
+    store = f"{new_run_dir(spark, 'metrics_corrections')}/warehouse"
+    return summaries.metrics_corrections(slot_files, file_lines, store)
+
+
+def map_sheet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All station rows archived in map order, and a report per map sheet."""
+    target = f"{new_run_dir(spark, 'map_sheet_archive')}/stations"
+    map_archive.write_map_archive(_scan(spark, data_dir), target)
+    return map_archive.sheet_report(map_archive.read_map_archive(spark, target))
+
+
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warehouse row per batch key, first run wins; reruns add nothing."""
     (requests,) = _tables(spark, data_dir, "batch_requests")
@@ -378,6 +424,11 @@ def stream_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.stream_file_reconciliation(csv_lines.csv_scan(slot_files, file_lines), stream)
 
 
+def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered '.csv' file: its records on the stream and how long they took."""
+    return publication.publication_delay(*_tables(spark, data_dir, "slot_files", "publish_log", "stream_records"))
+
+
 def repeated_stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payloads sent more than once under the same key (retries, or a
     station resent unchanged), with their copies and arrival spread."""
@@ -433,6 +484,33 @@ def stream_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_metrics_mod.read_stream_metrics(spark, f"{run}/results", by_key=True)
 
 
+def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record stream archived, unusable records quarantined, and a report per arrival hour."""
+    run = new_run_dir(spark, "stream_archive")
+    query = archive.run_stream_archive(_record_stream(spark, data_dir), f"{run}/archive",
+                                       f"{run}/quarantine", f"{run}/checkpoint")
+    query.awaitTermination()
+    return archive.archive_report(archive.read_archive(spark, f"{run}/archive"),
+                                  archive.read_quarantine(spark, f"{run}/quarantine"))
+
+
+def stream_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record stream without the copies that producers sent again."""
+    run = new_run_dir(spark, "stream_without_retries")
+    query = retries.run_without_retries(_record_stream(spark, data_dir), f"{run}/records", f"{run}/checkpoint")
+    query.awaitTermination()
+    return retries.read_without_retries(spark, f"{run}/records")
+
+
+def station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's periods of uninterrupted reporting on the record stream."""
+    run = new_run_dir(spark, "station_sessions")
+    query = sessions.run_station_sessions(_record_stream(spark, data_dir), f"{run}/summaries",
+                                          f"{run}/checkpoint")
+    query.awaitTermination()
+    return sessions.read_station_sessions(spark, f"{run}/summaries")
+
+
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station rows of the current landing '.csv' files published as records.
 

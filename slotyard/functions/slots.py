@@ -83,7 +83,7 @@ def hour_of_request(batch_date: Column | str, batch_hour: Column | str) -> Colum
     written with or without a leading zero. Anything else gives NULL."""
     date = _col(batch_date)
     hour = _col(batch_hour)
-    ok = date.rlike(r"^[0-9]{8}$") & hour.rlike(r"^[0-9]{1,2}$")
+    ok = date.rlike(r"^[0-9]{8}\z") & hour.rlike(r"^[0-9]{1,2}\z")
     ts = F.try_make_timestamp(
         F.substring(date, 1, 4).try_cast("int"),
         F.substring(date, 5, 2).try_cast("int"),

@@ -34,7 +34,8 @@ MARKER_COLUMN = "is_file_marker"
 
 
 def line_chunk(lines_per_chunk: int = LINES_PER_CHUNK):
-    return F.floor((F.col(LINE_COLUMN) - F.lit(1)) / F.lit(lines_per_chunk))
+    """The chunk of a line; a line 0, which stands for the file, is in the first."""
+    return F.floor(F.greatest(F.col(LINE_COLUMN) - F.lit(1), F.lit(0)) / F.lit(lines_per_chunk))
 
 
 def sorted_partitioned(rows: DataFrame, partition_by: tuple[str, ...] = FILE_KEYS,

@@ -6,6 +6,7 @@
                     file to the landing or upstream zone.
 ``file_lines``      the lines of every delivered file.
 ``stream_records``  records read from the station record stream.
+``publish_log``     attempts to send rows of delivered files to the stream.
 ``batch_requests``  manual requests to run the batch job for a feed and hour.
 """
 
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("feeds", "slot_files", "file_lines", "stream_records", "batch_requests")
+TABLES = ("feeds", "slot_files", "file_lines", "stream_records", "publish_log",
+          "batch_requests")
 
 
 def table_path(data_dir: str, name: str) -> str:

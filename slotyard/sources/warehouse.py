@@ -50,7 +50,8 @@ def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
 def append_new(rows: DataFrame, warehouse: str, name: str, key: list[str]) -> DataFrame:
     """Append the rows whose key the table lacks; returns the rows appended.
 
-    The new rows are written, then read back, so the return value is stable.
+    The returned rows are computed anew when used, from ``rows`` and from the
+    table as it was before.
     """
     spark = rows.sparkSession
     existing = read_warehouse_table(spark, warehouse, name, rows.schema)

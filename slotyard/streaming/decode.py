@@ -45,15 +45,16 @@ def decode_records(records: DataFrame, keep: tuple[str, ...],
     merging them would repeat the parse for every field.
 
     The parser stops after the first value and ignores what follows. So the
-    payload is parsed as the first element of an array whose second is the
-    payload's length, which is only found there if nothing else came between.
+    payload is parsed as the first element of an array whose second and last is
+    the payload's length, which is only found there if nothing else came between.
     An object that repeats a key has no single value for it and is not valid.
     """
     whole = F.concat(F.lit("["), "data", F.lit(","), F.length("data").cast("string"), F.lit("]"))
     listed = records.select(*keep, F.length("data").alias("_length"),
                             F.try_parse_json(whole).alias("_listed"))
     parsed = listed.select(*keep, F.when(
-        F.try_variant_get("_listed", "$[1]", "int") == F.col("_length"),
+        (F.try_variant_get("_listed", "$[1]", "int") == F.col("_length"))
+        & F.try_variant_get("_listed", "$[2]", "variant").isNull(),
         F.try_variant_get("_listed", "$[0]", "variant")).alias("_json"))
     checked = parsed.select(
         *keep, "_json",

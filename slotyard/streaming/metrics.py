@@ -44,7 +44,8 @@ def running_metrics_by_key(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), *metric_columns()))
 
 
-def _snapshot_writer(folder: str):
+def snapshot_writer(folder: str):
+    """Writes each micro-batch to a folder of its own, which a second try replaces."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}"))
@@ -62,7 +63,7 @@ def run_stream_metrics(records: DataFrame, output: str, checkpoint: str,
     result = running_metrics_by_key(records) if by_key else running_metrics(records)
     writer = (result.writeStream.outputMode("update" if by_key else "complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_snapshot_writer(output)))
+              .foreachBatch(snapshot_writer(output)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("feeds", "slot_files", "file_lines", "stream_records", "batch_requests")
+TABLES = ("feeds", "slot_files", "file_lines", "stream_records", "publish_log", "batch_requests")
 
 
 def data_dir(name: str) -> str:

@@ -156,9 +156,10 @@ def test_record_table_as_a_folder_of_files(spark, tmp_path):
 
 
 def test_text_after_the_object_makes_a_record_invalid(spark):
+    # Two of them end in their own length, as the decoder's wrapping does.
     # Payloads made up for the test.
     payloads = ['{"id":1,"elevation":5}', '{"id":1,"elevation":5} junk', '{"id":1}{"elevation":5}',
-                '{"id":1}],[5', '{"id":1,"id":2}', '[1]', '']
+                '{"id":1}],[5', '{"id":1,"id":2}', '[1]', '', '{"id":1,"elevation":5},25', '{"id":1},13,null']
     rows = [(n, "stations", "s", utc("2030-03-12 09:00:00"), "1", p) for n, p in enumerate(payloads)]
     found = decode.stream_decode(spark.createDataFrame(rows, RECORDS_DDL)).orderBy("record_seq").collect()
-    assert [(r.valid, r.elevation) for r in found] == [(True, 5)] + [(False, None)] * 6
+    assert [(r.valid, r.elevation) for r in found] == [(True, 5)] + [(False, None)] * 8
