@@ -4,7 +4,11 @@
     spark-submit --py-files slotyard.zip slotyard/__main__.py convert_job \
         /data/stations --output /warehouse/converted
 
-With ``--output`` the result is written there as Parquet (the folder must not
+    python -m slotyard metrics_job /data/stations --warehouse /warehouse --batch-id 2030031209
+    python -m slotyard missing_slots /data/stations --start "2030-03-12 09:00" --end "2030-03-12 10:00"
+
+``--warehouse``, ``--database`` and ``--target`` say where a job keeps its tables; without them it
+writes to a new folder. With ``--output`` the result is written there as Parquet (the folder must not
 exist yet); otherwise its first rows are printed.
 """
 
@@ -23,6 +27,17 @@ def available() -> dict:
             if fn.__module__ == entrypoints.__name__ and not name.startswith("_")}
 
 
+# Options that are passed on to the reports and jobs that take them.
+OPTIONS = {
+    "start": "first moment of the slot calendar, UTC",
+    "end": "end of the slot calendar, UTC",
+    "warehouse": "folder of the warehouse tables to append to",
+    "database": "catalog database of the tables to append to, instead of a folder",
+    "batch_id": "id of this run; tables that hold it already get nothing",
+    "target": "folder of the dataset to bring up to date",
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     jobs = available()
     parser = argparse.ArgumentParser(prog="slotyard", description=__doc__.splitlines()[0],
@@ -32,9 +47,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the input tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    for option, meaning in OPTIONS.items():
+        parser.add_argument(f"--{option.replace('_', '-')}", help=meaning)
     args = parser.parse_args(argv)
+    chosen = {option: getattr(args, option) for option in OPTIONS if getattr(args, option) is not None}
+    unknown = chosen.keys() - inspect.signature(jobs[args.name]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     spark = build_session(app_name=f"slotyard-{args.name}")
-    result = jobs[args.name](spark, args.data_dir)
+    result = jobs[args.name](spark, args.data_dir, **chosen)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

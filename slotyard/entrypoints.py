@@ -5,7 +5,10 @@ return a DataFrame without acting on it. Jobs that write (conversion, sinks,
 warehouse appends, streams) write into a new folder under the session's shared
 folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
-Slot calendars cover the report range ``[REPORT_START, REPORT_END)`` in UTC.
+Jobs given a ``warehouse`` or ``target`` folder write there instead, and add to what earlier runs
+left in it.
+
+Slot calendars cover the range ``[start, end)`` in UTC.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from slotyard.operators import (anomalies, calendar, deliveries, health, metrics
 from slotyard.plans import history, jobs, summaries
 from slotyard.functions.slots import hour_of_request
 from slotyard.session import new_run_dir, shared_dir, use_utc
-from slotyard.sources import csv_lines, map_archive, raw_zone, sinks, warehouse
+from slotyard.sources import csv_lines, map_archive, raw_zone, sinks
+from slotyard.sources import warehouse as tables
 from slotyard.sources.listing import current_csv_files
 from slotyard.sources.tables import read_table, table_path
 from slotyard.streaming import archive, decode, publish, retries, sessions
 from slotyard.streaming import metrics as stream_metrics_mod
 
-# The report range of the slot calendars, UTC.
+# The range of the slot calendars unless the caller gives another, UTC.
 REPORT_START = "2030-03-11 00:00:00"
 REPORT_END = "2030-03-14 00:00:00"
 
@@ -39,9 +43,14 @@ def _scan(spark: SparkSession, data_dir: str, with_line_no: bool = False) -> Dat
     return csv_lines.csv_scan(slot_files, file_lines, with_line_no=with_line_no)
 
 
-def _status(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _status(spark: SparkSession, data_dir: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
     feeds, slot_files = _tables(spark, data_dir, "feeds", "slot_files")
-    return feeds, calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
+    return feeds, calendar.slot_status(feeds, slot_files, start, end)
+
+
+def _folder(spark: SparkSession, label: str, name: str, chosen: str | None) -> str:
+    """The folder the caller chose, or a new one of this run."""
+    return chosen or f"{new_run_dir(spark, label)}/{name}"
 
 
 # --- file names, listings and deliveries -----------------------------------
@@ -91,9 +100,10 @@ def delivery_delay_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- calendars, completeness and backfill -----------------------------------
 
-def missing_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_slots(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                  end: str = REPORT_END) -> DataFrame:
     """Expected slots no non-empty landing file covers."""
-    return calendar.missing_slots(_status(spark, data_dir)[1])
+    return calendar.missing_slots(_status(spark, data_dir, start, end)[1])
 
 
 def _copy_restored(copies: DataFrame, file_lines: DataFrame, folder: str) -> None:
@@ -103,14 +113,15 @@ def _copy_restored(copies: DataFrame, file_lines: DataFrame, folder: str) -> Non
     calendar.copied_lines(copies, file_lines).write.parquet(table_path(folder, "file_lines"))
 
 
-def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_slots(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                   end: str = REPORT_END) -> DataFrame:
     """Missing slots, and which the upstream copies restore.
 
     The restored files join the delivered set: they are copied into landing
     with their lines (see ``_copy_restored``), stamped with the time of the run.
     """
     feeds, slot_files, file_lines = _tables(spark, data_dir, "feeds", "slot_files", "file_lines")
-    status = calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
+    status = calendar.slot_status(feeds, slot_files, start, end)
     status = status.checkpoint(eager=True)
     restored = (status.where(F.col("restored"))
                 .withColumn("copied_at", F.current_timestamp()))
@@ -119,37 +130,43 @@ def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.backfill_slots(status)
 
 
-def batch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_completeness(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                       end: str = REPORT_END) -> DataFrame:
     """Per feed and calendar hour: delivered slots and completeness."""
-    return calendar.batch_completeness(_status(spark, data_dir)[1])
+    return calendar.batch_completeness(_status(spark, data_dir, start, end)[1])
 
 
-def completeness_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def completeness_after_backfill(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                                end: str = REPORT_END) -> DataFrame:
     """Per feed and calendar hour: completeness before and after the backfill."""
-    return calendar.completeness_after_backfill(_status(spark, data_dir)[1])
+    return calendar.completeness_after_backfill(_status(spark, data_dir, start, end)[1])
 
 
-def missing_slot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_slot_runs(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                      end: str = REPORT_END) -> DataFrame:
     """Outage windows of consecutive missing slots."""
-    return calendar.missing_slot_runs(_status(spark, data_dir)[1])
+    return calendar.missing_slot_runs(_status(spark, data_dir, start, end)[1])
 
 
-def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_coverage(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                  end: str = REPORT_END) -> DataFrame:
     """Per feed: delivered share of the calendar and what upstream can restore."""
-    feeds, status = _status(spark, data_dir)
+    feeds, status = _status(spark, data_dir, start, end)
     return calendar.feed_coverage(feeds, status)
 
 
-def delivery_report_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_report_by_hour(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                            end: str = REPORT_END) -> DataFrame:
     """Per feed and calendar hour: delivered, empty, absent, restorable, late, redelivered."""
-    return calendar.delivery_report_by_hour(_status(spark, data_dir)[1])
+    return calendar.delivery_report_by_hour(_status(spark, data_dir, start, end)[1])
 
 
-def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_health_by_day(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                       end: str = REPORT_END) -> DataFrame:
     """Per feed and calendar day: delivered share of slots, late share of
     deliveries and bad share of data lines."""
     feeds, slot_files, file_lines = _tables(spark, data_dir, "feeds", "slot_files", "file_lines")
-    status = calendar.slot_status(feeds, slot_files, REPORT_START, REPORT_END)
+    status = calendar.slot_status(feeds, slot_files, start, end)
     return health.feed_health_by_day(status, slot_files,
                                      quality.data_lines(slot_files, file_lines))
 
@@ -273,21 +290,22 @@ def station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.station_registry(_scan(spark, data_dir, with_line_no=True))
 
 
-def metrics_replay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_replay_by_hour(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                           end: str = REPORT_END) -> DataFrame:
     """The history hourly metrics runs would have appended, rebuilt.
 
     The hourly rows are appended to the ``min_max`` and ``average`` tables of a
     new warehouse, keyed by hour, and read back from there.
     """
-    replay = metrics.metrics_replay_by_hour(_scan(spark, data_dir), REPORT_START, REPORT_END)
+    replay = metrics.metrics_replay_by_hour(_scan(spark, data_dir), start, end)
     replay = replay.checkpoint(eager=True)
     store = f"{new_run_dir(spark, 'metrics_replay_by_hour')}/warehouse"
-    warehouse.append_new(replay.select("batch_hour", "rows", "min_elevation", "max_elevation"),
+    tables.append_new(replay.select("batch_hour", "rows", "min_elevation", "max_elevation"),
                          store, "min_max", ["batch_hour"])
-    warehouse.append_new(replay.select("batch_hour", "average_elevation"),
+    tables.append_new(replay.select("batch_hour", "average_elevation"),
                          store, "average", ["batch_hour"])
-    low_high = warehouse.read_warehouse_table(spark, store, "min_max")
-    mean = warehouse.read_warehouse_table(spark, store, "average")
+    low_high = tables.read_warehouse_table(spark, store, "min_max")
+    mean = tables.read_warehouse_table(spark, store, "average")
     return (low_high.join(mean, "batch_hour")
             .select("batch_hour", "rows", "min_elevation", "max_elevation", "average_elevation"))
 
@@ -348,46 +366,50 @@ def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.json_sink(_scan(spark, data_dir), folder)
 
 
-def convert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def convert_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each current landing '.csv' file converted to its own Parquet partition."""
-    target = f"{new_run_dir(spark, 'convert_job')}/parquet"
+    target = _folder(spark, "convert_job", "parquet", target)
     (slot_files,) = _tables(spark, data_dir, "slot_files")
     return jobs.convert_job(_scan(spark, data_dir, with_line_no=True), target,
                             files=current_csv_files(slot_files))
 
 
-def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_batch(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The landing zone copied into a raw zone, and what the raw zone holds."""
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
-    raw = f"{new_run_dir(spark, 'ingest_batch')}/raw"
+    raw = _folder(spark, "ingest_batch", "raw", target)
     return raw_zone.ingest_landing(slot_files, file_lines, raw)
 
 
-def metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics job: one scan, one row appended to min_max and to average."""
-    store = f"{new_run_dir(spark, 'metrics_job')}/warehouse"
-    return jobs.metrics_job(_scan(spark, data_dir), store)
+def metrics_job(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                database: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """The metrics job: one scan, one row appended to min_max and to average.
+
+    The tables lie in the ``warehouse`` folder, or in a ``database`` of the session's catalog.
+    """
+    store = _folder(spark, "metrics_job", "warehouse", warehouse)
+    return jobs.metrics_job(_scan(spark, data_dir), store, batch_id=batch_id, database=database)
 
 
-def metrics_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_run_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The metrics job run once per batch request, each on the files delivered by then."""
     requests, slot_files, file_lines = _tables(spark, data_dir, "batch_requests", "slot_files", "file_lines")
-    store = f"{new_run_dir(spark, 'metrics_run_history')}/warehouse"
+    store = _folder(spark, "metrics_run_history", "warehouse", warehouse)
     return history.metrics_run_history(requests, slot_files, file_lines, store)
 
 
-def metrics_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_last_day(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END,
+                     warehouse: str | None = None) -> DataFrame:
     """The metrics of any 24 hours, from one stored summary per feed and hour."""
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
-    store = f"{new_run_dir(spark, 'metrics_last_day')}/warehouse"
-    return summaries.metrics_last_hours(summaries.refresh_summaries(slot_files, file_lines, store),
-                                        REPORT_START, REPORT_END)
+    store = _folder(spark, "metrics_last_day", "warehouse", warehouse)
+    return summaries.metrics_last_hours(summaries.refresh_summaries(slot_files, file_lines, store), start, end)
 
 
-def metrics_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_corrections(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Hourly metrics that later deliveries corrected: as first reported, and final."""
     slot_files, file_lines = _tables(spark, data_dir, "slot_files", "file_lines")
-    store = f"{new_run_dir(spark, 'metrics_corrections')}/warehouse"
+    store = _folder(spark, "metrics_corrections", "warehouse", warehouse)
     return summaries.metrics_corrections(slot_files, file_lines, store)
 
 
@@ -398,21 +420,21 @@ def map_sheet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_archive.sheet_report(map_archive.read_map_archive(spark, target))
 
 
-def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_append(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """One warehouse row per batch key, first run wins; reruns add nothing."""
     (requests,) = _tables(spark, data_dir, "batch_requests")
     runs = requests.select("feed_id", hour_of_request("batch_date", "batch_hour").alias("batch_hour"),
                            "request_id", "requested_at")
-    store = f"{new_run_dir(spark, 'warehouse_append')}/warehouse"
-    return warehouse.append_runs(runs, store, "batch_runs", ["feed_id", "batch_hour"],
+    store = _folder(spark, "warehouse_append", "warehouse", warehouse)
+    return tables.append_runs(runs, store, "batch_runs", ["feed_id", "batch_hour"],
                                  ["requested_at", "request_id"])
 
 
-def batch_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_etl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every batch request run end to end, one summary row each."""
     slot_files, file_lines, requests = _tables(spark, data_dir, "slot_files", "file_lines",
                                                "batch_requests")
-    run = new_run_dir(spark, "batch_etl")
+    run = target or new_run_dir(spark, "batch_etl")
     return jobs.batch_etl(requests, slot_files, file_lines, f"{run}/raw", f"{run}/parquet",
                           f"{run}/warehouse")
 
@@ -484,9 +506,9 @@ def stream_metrics_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_metrics_mod.read_stream_metrics(spark, f"{run}/results", by_key=True)
 
 
-def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The record stream archived, unusable records quarantined, and a report per arrival hour."""
-    run = new_run_dir(spark, "stream_archive")
+    run = target or new_run_dir(spark, "stream_archive")
     query = archive.run_stream_archive(_record_stream(spark, data_dir), f"{run}/archive",
                                        f"{run}/quarantine", f"{run}/checkpoint")
     query.awaitTermination()
@@ -494,17 +516,17 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                                   archive.read_quarantine(spark, f"{run}/quarantine"))
 
 
-def stream_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_without_retries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The record stream without the copies that producers sent again."""
-    run = new_run_dir(spark, "stream_without_retries")
+    run = target or new_run_dir(spark, "stream_without_retries")
     query = retries.run_without_retries(_record_stream(spark, data_dir), f"{run}/records", f"{run}/checkpoint")
     query.awaitTermination()
     return retries.read_without_retries(spark, f"{run}/records")
 
 
-def station_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each station's periods of uninterrupted reporting on the record stream."""
-    run = new_run_dir(spark, "station_sessions")
+    run = target or new_run_dir(spark, "station_sessions")
     query = sessions.run_station_sessions(_record_stream(spark, data_dir), f"{run}/summaries",
                                           f"{run}/checkpoint")
     query.awaitTermination()

@@ -73,11 +73,11 @@ def append_new_to_catalog(rows: DataFrame, table: str, key: list[str],
     """Append to a named table of the session's catalog the rows whose key the
     table lacks; returns the rows appended.
 
-    The first append creates the table, at ``location`` when given (a shared
+    With an empty key all rows are appended. The first append creates the table, at ``location`` when given (a shared
     folder), else in the catalog's warehouse folder.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
+    if key and spark.catalog.tableExists(table):
         fresh = rows.join(spark.table(table).select(*key), key, "left_anti")
     else:
         fresh = rows
