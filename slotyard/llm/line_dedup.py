@@ -1,188 +1,185 @@
 """Near-duplicate lines by an exact edit join.
 
-The longer of two lines says how many edits may lie between them: one for each
-``CHARS_PER_EDIT`` characters, and ``MAX_EDITS`` at least.
-
-Lines of fewer than ``LONG_CHARS`` characters keep one of ``MAX_EDITS + 1`` segments
-unchanged, since each edit touches one segment only. Every distinct line is indexed
-under its length and the hash of each of its segments, and probes the index
-of its own and slightly smaller lengths with those of its substrings that such a segment could
-have become. Longer lines would need too many such substrings. But edits leave a
-run of characters whole that is long enough to hold a window of ``GRAM``-character
-grams, and both lines are indexed under the gram of least hash in each of their windows,
-with its rough place and their rough length. Lines that meet are verified by edit distance.
-
-Lines of fewer than ``LEAST_CHARS`` characters are left alone. Equal or close
-lines, directly or through others, form a class; its first line by document id
-and place stays and the others are repeats. NULL texts have no lines.
+Equal lines are repeats, whatever their length. From ``LEAST_CHARS`` characters on, a line
+also repeats another one from which ``MAX_EDITS`` edits separate it: edits of words if
+both lines are long, of characters otherwise. So a long line stays a repeat
+with two words replaced, and a short one with two letters changed.
+
+Edits can touch only so many of ``MAX_EDITS + 1`` segments of a line, so one stays as it
+was. Every line is indexed under its length and the hash of each of its segments, and probes
+the index of its own and slightly smaller lengths with those of its substrings that such a
+segment could have become. Lines that meet are verified by a banded, bit-parallel edit distance.
+
+Only hashes are shuffled, and first those alone that tell which index entries several lines
+share. The text of a line is fetched again when it has to be verified.
+
+Equal or close lines, directly or through others, form a class; its first line by document
+id, row and place stays and the others are repeats. Lines without any word are left
+alone. NULL texts have no lines. Documents with NULL or repeated ids are told apart by
+their rows (see ``numbered``).
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotyard.llm.linking import linked_classes
-from slotyard.llm.storage import stored
+from slotyard.llm.storage import numbered, stored
 
 MAX_EDITS = 2
-CHARS_PER_EDIT = 20
-LEAST_CHARS = 30
 SEGMENTS = MAX_EDITS + 1
-LONG_CHARS = CHARS_PER_EDIT * (MAX_EDITS + 1)
-GRAM = 12
-# Long lines are indexed by classes of length, each longer by this factor, and by places
-# in cells of a quarter of the least length.
-CLASS_GROWTH, CELLS = 1.25, 4
-# Characters that are counted to tell lines apart before their edit distance is taken.
-COUNTED = "etaoinsrhldcu ."
-
-
-def most_edits(longer: Column) -> Column:
-    """How many edits may lie between two lines, by the length of the longer one."""
-    return F.greatest(F.lit(MAX_EDITS), F.floor(longer / CHARS_PER_EDIT)).cast("int")
-
-
-def _segment(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment; the last ones are longer by one where needed."""
-    size = F.floor(length / SEGMENTS).cast("int")
-    short = SEGMENTS - length % SEGMENTS
-    return (size * number + F.greatest(F.lit(number) - short, F.lit(0)),
-            size + F.when(F.lit(number) >= short, 1).otherwise(0))
+# Shorter lines are repeats only if they are equal.
+LEAST_CHARS = 30
+# Two lines of this many characters and words are compared by words.
+LONG_CHARS, LONG_WORDS = 160, 12
 
 
-def _segment_keys(line: Column) -> Column:
-    n, keys = F.length(line), []
+def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Column], Column]) -> DataFrame:
+    """Rows (id, bucket) for lines of ``length`` units; ``part`` gives units by place (from 1) and number."""
+    # Where segments start and end for each length that a line takes part in. Columns of
+    # their own keep the generated code short enough to be compiled.
+    bounds = {}
     for less in range(MAX_EDITS + 1):
+        bounds[f"b{less}_0"] = F.lit(0)
         for number in range(SEGMENTS):
-            start, size = _segment(n - less, number)
+            size = F.floor((length - less + number) / SEGMENTS).cast("int")
+            bounds[f"b{less}_{number + 1}"] = bounds[f"b{less}_{number}"] + size
+    keys = []
+    for less in range(MAX_EDITS + 1):
+        for number in range(SEGMENTS):
+            start, end = F.col(f"b{less}_{number}"), F.col(f"b{less}_{number + 1}")
             # With the edits before the segment and those after it both within reach, it can
             # have moved only so far.
             lowest = max(-number, less - (MAX_EDITS - number))
             highest = min(number, less + (MAX_EDITS - number))
-            keys += [F.xxhash64(n - less, F.lit(number), F.substring(line, start + 1 + shift, size))
+            keys += [F.xxhash64(F.col(f"b{less}_{SEGMENTS}") * SEGMENTS + number, part(start + 1 + shift, end - start))
                      for shift in range(lowest, highest + 1)]
-    return F.array(*keys)
-
-
-def _length_class(length: Column) -> Column:
-    return F.floor(F.log(length) / math.log(CLASS_GROWTH)).cast("int")
-
-
-def _gram_keys(line: Column) -> Column:
-    n = F.length(line)
-    edits = F.greatest(F.lit(MAX_EDITS + 1), F.floor(n / CHARS_PER_EDIT))
-    # Of 20 e characters or more, e edits leave 19 e at least, in e + 1 runs at most.
-    run = F.ceil((CHARS_PER_EDIT - 1) * edits / (edits + 1))
-    # Each gram as one number: bits of its hash above its place.
-    grams = F.transform(F.sequence(F.lit(0), n - GRAM), lambda at: F.shiftleft(
-        F.xxhash64(F.substring(line, at + 1, F.lit(GRAM))), 31).bitwiseOR(at.cast("long")))
-    # A line is in the next class, and a gram in the next cell, if a close one can be.
-    longest = n * CHARS_PER_EDIT / (CHARS_PER_EDIT - 1) + 1
-    classes = F.transform(F.array_distinct(F.array(_length_class(n), _length_class(longest))),
-                          lambda own: F.struct(own.alias("own"), F.pow(F.lit(CLASS_GROWTH), own).alias("low")))
-
-    def least(of: Column) -> Column:
-        return F.array_distinct(F.transform(
-            F.sequence(F.lit(0), F.size(of["grams"]) - of["window"]),
-            lambda start: F.least(*[F.when(of["window"] > at, F.get(of["grams"], start + at))
-                                    for at in range(CHARS_PER_EDIT - GRAM)])))
-
-    def keys(gram: Column, own: Column) -> Column:
-        start = gram.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")
-        cell = lambda at: F.floor(at * CELLS / own["low"])
-        reach = own["low"] * CLASS_GROWTH / CHARS_PER_EDIT
-        return F.transform(F.array_distinct(F.array(cell(start), cell(start + reach))),
-                           lambda place: F.xxhash64(
-                               own["own"], place, F.substring(line, start + 1, F.lit(GRAM))))
-
-    # An array of one, so that what it holds is computed once for each line.
-    line_parts = F.array(F.struct(grams.alias("grams"), (run - GRAM + 1).cast("int").alias("window"),
-                                  classes.alias("classes")))
-    return F.flatten(F.flatten(F.transform(line_parts, lambda of: F.transform(least(of), lambda gram: F.flatten(
-        F.transform(of["classes"], lambda own: keys(gram, own)))))))
-
-
-def index_keys(line: Column) -> Column:
-    """The buckets under which a line is indexed or probes for others."""
-    n, none = F.length(line), F.array().cast("array<bigint>")
-    # The shorter of two close lines can lie below the bound.
-    long = n >= LONG_CHARS - MAX_EDITS - 1
-    return F.array_distinct(F.concat(F.when(n < LONG_CHARS, _segment_keys(line)).otherwise(none),
-                                     F.when(long, _gram_keys(line)).otherwise(none)))
+    # A plain explode would compute the keys twice, to filter lines without any.
+    return lines.select("*", *[bound.alias(name) for name, bound in bounds.items()]).select(
+        "id", F.explode_outer(F.array(*keys)).alias("bucket"))
+
+
+def index_keys(lines: DataFrame) -> DataFrame:
+    """Rows (id, bucket): where each line (``id, line``) is indexed or probes for others.
+
+    A line just above a bound is also indexed for those just below it.
+    """
+    lines = lines.select("id", "line", F.length("line").alias("chars"), F.split("line", " ").alias("words")).select(
+        "*", F.size("words").alias("n"))
+    chars, n = F.col("chars"), F.col("n")
+    by_char = (chars >= LEAST_CHARS) & ((chars < LONG_CHARS + MAX_EDITS) | (n < LONG_WORDS + MAX_EDITS))
+    by_word = (chars >= LONG_CHARS) & (n >= LONG_WORDS)
+    return _segment_keys(lines.where(by_char), chars, lambda at, size: F.substring("line", at, size)).union(
+        _segment_keys(lines.where(by_word), n, lambda at, size: F.array_join(F.slice("words", at, size), "\n")))
+
+
+def word_edits(one: Column, other: Column) -> Column:
+    """Edit distance of two arrays of words, NULL beyond ``MAX_EDITS``.
+
+    For each number of edits a mask tells which prefixes of ``one`` that many edits turn into
+    the words of ``other`` read so far. A mask has a bit for each difference in length within reach.
+    """
+    reach = range(-MAX_EDITS, MAX_EDITS + 1)
+    edits = range(MAX_EDITS + 1)
+    first = F.struct(F.lit(0).alias("at"), *[F.lit(((2 << k) - 1) << MAX_EDITS).alias(f"m{k}") for k in edits])
+
+    def read(state: Column, word: Column) -> Column:
+        same = F.lit(0)
+        for apart in reach:
+            same = same + F.when(F.get(one, state["at"] + apart) == word, 1 << (apart + MAX_EDITS)).otherwise(0)
+        masks = [state["m0"].bitwiseAND(same)]
+        for k in edits[1:]:
+            before = state[f"m{k - 1}"]
+            # A word is the same or replaced, one of ``other`` is new, or one of ``one`` is gone.
+            masks.append(state[f"m{k}"].bitwiseAND(same).bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
+                         .bitwiseOR(F.shiftleft(masks[-1], 1).bitwiseAND((2 << (2 * MAX_EDITS)) - 1)))
+        return F.struct((state["at"] + 1).alias("at"), *[mask.alias(f"m{k}") for k, mask in enumerate(masks)])
+
+    apart = F.size(one) - F.size(other)
+    bit = F.element_at(F.array(*[F.lit(1 << (d + MAX_EDITS)) for d in reach]), apart + MAX_EDITS + 1)
+    found = lambda last: F.coalesce(*[F.when(last[f"m{k}"].bitwiseAND(bit) != 0, k) for k in edits])
+    return F.when(F.abs(apart) <= MAX_EDITS, F.aggregate(other, first, read, found))
 
 
 def edits(one: Column, other: Column) -> Column:
-    """Edit distance of two lines, NULL beyond ``most_edits``."""
-    most = most_edits(F.greatest(F.length(one), F.length(other)))
-    found = F.call_function("levenshtein", one, other, most)
+    """Edit distance of two lines in the units that suit both, NULL beyond ``MAX_EDITS``."""
+    # An array of one, so that the lines are split once and not for each word compared.
+    both = F.array(F.struct(F.split(one, " ").alias("one"), F.split(other, " ").alias("other")))
+    by_word = F.transform(both, lambda words: F.when(
+        F.least(F.size(words["one"]), F.size(words["other"])) >= LONG_WORDS,
+        # -1 stands for too many, NULL for too few words.
+        F.coalesce(word_edits(words["one"], words["other"]), F.lit(-1))))[0]
+    by_char = F.call_function("levenshtein", one, other, F.lit(MAX_EDITS))
+    long = F.least(F.length(one), F.length(other)) >= LONG_CHARS
+    found = F.coalesce(F.when(long, by_word), by_char)
     return F.when(found >= 0, found)
 
 
-def may_be_close() -> Column:
-    """Each edit changes the length by one at most, and the counts of two characters."""
-    most = most_edits(F.greatest("o.size", "p.size"))
-    apart = sum((F.abs(F.col("o.counts")[i] - F.col("p.counts")[i]) for i in range(len(COUNTED))), F.lit(0))
-    return (F.abs(F.col("o.size") - F.col("p.size")) <= most) & (apart <= 2 * most)
+def _lines(rows: DataFrame) -> DataFrame:
+    """Every line with a word: its document, its place from 0, and the hash that stands for its text."""
+    return (rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+            .where(F.rlike("line", F.lit(r"\S"))).withColumn("id", F.xxhash64("line")))
 
 
-def line_repeats(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, lines): the repeats in each document that has any.
-
-    ``lines`` has the place of each repeat (from 0) and where the line it repeats stands.
-    """
-    line = F.col("line")
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.length("line") >= LEAST_CHARS).withColumn("id", F.xxhash64("line")))
-    firsts = stored(lines.groupBy("id").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.first("line").alias("line")), "distinct_lines")
-    sketches = stored(firsts.select("id", F.length(line).alias("size"), F.array(*[
-        F.length(line) - F.length(F.replace(line, F.lit(char), F.lit(""))) for char in COUNTED])
-        .alias("counts")), "line_sketches")
-    # No line is without keys; a plain explode would compute them again to filter such lines.
-    members = stored(firsts.select(F.explode_outer(index_keys(line)).alias("bucket"), "id"), "line_keys")
+def _close_lines(lines: DataFrame) -> DataFrame:
+    """Rows (id, class_id) for every line that is close to another one."""
+    keyed = index_keys(lines)
+    shared = stored(keyed.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+                    .where("least < most").select("bucket"), "shared_line_keys")
+    members = stored(keyed.join(shared, "bucket").distinct(), "line_keys")
+    texts = stored(lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
+                   .dropDuplicates(["id"]), "indexed_lines")
 
     def close(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sketches.alias("o"), F.col("a") == F.col("o.id")).join(
-            sketches.alias("p"), F.col("b") == F.col("p.id"))
-        likely = stored(both.where(may_be_close()).select("a", "b"), "likely_pairs")
-        texts = likely.join(firsts.alias("o"), F.col("a") == F.col("o.id")).join(
-            firsts.alias("p"), F.col("b") == F.col("p.id"))
-        return texts.where(edits(F.col("o.line"), F.col("p.line")).isNotNull())
+        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
+                .join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b"))
+        return both.where(edits(F.col("one"), F.col("other")).isNotNull())
 
     def candidates(rest: DataFrame) -> DataFrame:
-        rest = rest.join(sketches, "id")
         one, other = rest.alias("o"), rest.alias("p")
         return one.join(other, (F.col("o.bucket") == F.col("p.bucket"))
-                        & (F.col("o.class_id") < F.col("p.class_id")) & may_be_close()
+                        & (F.col("o.class_id") < F.col("p.class_id"))
                         ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
 
-    named = firsts.join(linked_classes(members, close, candidates), "id", "left").select(
-        "id", "first", "copies", F.coalesce("class_id", "id").alias("class_id"))
+    return linked_classes(members, close, candidates)
+
+
+def line_repeats(rows: DataFrame) -> DataFrame:
+    """Rows (row, lines): the repeats in each document that has any. ``rows`` come from ``numbered``.
+
+    ``lines`` has the place of each repeat (from 0), its number of characters, and where the
+    line it repeats stands.
+    """
+    lines = _lines(rows)
+    place = F.struct("doc_id", "row", "at")
+    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
+    named = stored(firsts.join(_close_lines(lines), "id", "left").where("copies > 1 OR class_id IS NOT NULL")
+                   .withColumn("class_id", F.coalesce("class_id", "id")), "repeated_lines")
     kept = named.groupBy("class_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
-    repeated = stored(named.select("id", "class_id").join(kept.where("copies > 1"), "class_id")
-                      .select("id", "kept"), "repeated_lines")
-    return (lines.select("doc_id", "at", "id").join(repeated, "id")
-            .where((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("at") != F.col("kept.at")))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-                "at", F.col("kept.doc_id").alias("of_doc_id"), F.col("kept.at").alias("of_at"))))
+    of = stored(named.join(kept.where("copies > 1").drop("copies"), "class_id").select("id", "kept"), "first_lines")
+    return (lines.select("row", "at", "id", F.length("line").alias("chars")).join(of, "id")
+            .where((F.col("row") != F.col("kept.row")) | (F.col("at") != F.col("kept.at")))
+            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+                "at", "chars", F.col("kept.doc_id").alias("of_doc_id"), F.col("kept.at").alias("of_at"))))
                 .alias("lines")))
 
 
-def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines; documents of which nothing else is left go.
+def drop_repeats(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``docs`` without repeated lines of ``least_chars`` characters or more; documents of which
+    nothing else is left go.
 
-    ``n_chars`` follows the new text. Documents without repeats stay as they are.
+    ``n_chars`` follows the new text. Documents without such repeats stay as they are.
     """
-    repeats = stored(line_repeats(docs).select("doc_id", F.col("lines")["at"].alias("_repeats")),
-                     "line_repeats")
+    rows = numbered(docs)
+    repeats = stored(line_repeats(rows).select("row", F.filter("lines", lambda line: line["chars"] >= least_chars)
+                                               ["at"].alias("_repeats")).where(F.size("_repeats") > 0), "line_repeats")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_repeats", at)),
                         "\n")
     changed = F.col("_repeats").isNotNull()
-    return (docs.join(repeats, "doc_id", "left").withColumn("_text", F.when(changed, left))
+    return (rows.join(repeats, "row", "left").withColumn("_text", F.when(changed, left))
             .where(~changed | F.rlike("_text", F.lit(r"\S")))
             .withColumn("n_chars", F.when(changed, F.length("_text").cast("long")).otherwise(F.col("n_chars")))
             .withColumn("text", F.coalesce("_text", "text")).select(*docs.columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotyard.llm import (bagminhash, license_scan, line_dedup, ngram_lm, outliers, packing, pieces,
                           resharding, secret_scan, vector_codes)
-from slotyard.llm.storage import stored
+from slotyard.llm.storage import numbered, stored
 from slotyard.session import new_run_dir
 from slotyard.sources.tables import read_table
 
@@ -76,10 +76,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its repeated lines and where each line first stands."""
-    docs = _documents(spark, data_dir)
+    docs = numbered(_documents(spark, data_dir))
     repeats = line_dedup.line_repeats(docs)
     none = F.array().cast(repeats.schema["lines"].dataType)
-    return docs.select("doc_id").join(repeats, "doc_id", "left").select(
+    return docs.select("row", "doc_id").join(repeats, "row", "left").select(
         "doc_id", F.coalesce("lines", none).alias("repeats"))
 
 

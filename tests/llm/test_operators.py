@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from slotyard.llm import (bagminhash, chat, line_dedup, ngram_lm, outliers, packing, pieces,
-                          resharding, secret_scan, winnowing)
+                          resharding, secret_scan, storage, winnowing)
 
 DOCS_DDL = "doc_id long, text string, lang string, source string, n_chars long, ids string, hash string"
 # Made up for the tests, like all credentials below.
@@ -69,23 +69,80 @@ def test_pieces_equal_the_library(docs):
         assert (row.found, row.back) == (ids, model.decode(ids)) == tuple(row.both)
 
 
+def plain_edits(one, other):
+    """Edit distance of two lists or strings by the full table."""
+    before = list(range(len(other) + 1))
+    for n, unit in enumerate(one, 1):
+        row = [n]
+        for m, against in enumerate(other, 1):
+            row.append(min(before[m] + 1, row[-1] + 1, before[m - 1] + (unit != against)))
+        before = row
+    return before[-1]
+
+
+def close_lines(one, other):
+    """Whether one line repeats the other: equal, or two edits of characters or of words apart."""
+    if min(len(one), len(other)) < line_dedup.LEAST_CHARS:
+        return one == other
+    words = one.split(" "), other.split(" ")
+    if (min(len(one), len(other)) >= line_dedup.LONG_CHARS and min(map(len, words)) >= line_dedup.LONG_WORDS):
+        return plain_edits(*words) <= 2
+    return plain_edits(one, other) <= 2
+
+
+def edited(draw, units, new):
+    units = list(units)
+    for _ in range(draw.randrange(5)):
+        at = draw.randrange(len(units))
+        units[at:at + draw.randrange(2)] = draw.choice(new)
+    return units
+
+
 def test_edit_distance_and_index_keys(spark):
     draw, pairs = random.Random(3), []
     for n in range(1200):
-        one = draw.choices("abc é", k=draw.randrange(30, 45) if n < 400 else draw.randrange(45, 400))
-        other = list(one)
-        for _ in range(draw.randrange(4) if n < 400 else len(one) // 20 + draw.randrange(3)):
-            at = draw.randrange(len(other))
-            other[at:at + draw.randrange(2)] = draw.choice(["", "x", "é"])
-        pairs.append(("".join(one), "".join(other)))
-    frame = spark.createDataFrame(pairs, "a string, b string")
-    rows = frame.select("a", "b", F.levenshtein("a", "b").alias("true"), line_dedup.edits(
-        F.col("a"), F.col("b")).alias("found"), F.arrays_overlap(
-        line_dedup.index_keys(F.col("a")), line_dedup.index_keys(F.col("b"))).alias("met")).collect()
-    for row in rows:
-        close = row.true <= max(2, max(len(row.a), len(row.b)) // 20)
-        assert row.found == (row.true if close else None)
-        assert row.met or not close
+        if n % 2:
+            one = draw.choices("abc é", k=draw.randrange(30, 165))
+            pairs.append((n, "".join(one), "".join(edited(draw, one, ["", "x", "é"]))))
+        else:
+            one = words(n, draw.randrange(11, 60))
+            pairs.append((n, " ".join(one), " ".join(edited(draw, one, [[], ["new"], ["a"]]))))
+    frame = spark.createDataFrame(pairs, "id long, a string, b string")
+    keys = [line_dedup.index_keys(frame.select("id", F.col(side).alias("line"))).where("bucket IS NOT NULL")
+            for side in "ab"]
+    met = {row.id for row in keys[0].join(keys[1], ["id", "bucket"]).select("id").distinct().collect()}
+    for row in frame.select("*", line_dedup.edits(F.col("a"), F.col("b")).alias("found")).collect():
+        if len(row.a) < line_dedup.LEAST_CHARS or len(row.b) < line_dedup.LEAST_CHARS:
+            continue
+        assert (row.found is not None) == close_lines(row.a, row.b)
+        assert row.found is None or row.id in met
+
+
+def test_repeats_equal_a_comparison_of_all_lines(spark):
+    draw = random.Random(12)
+    bases = ["short", "of thirty characters or a few more", " ".join(words(30, 45)), "x" * 400]
+    texts = ["\n".join("".join(edited(draw, draw.choice(bases), ["", "q", "r"])) if draw.random() < 0.6
+                       else " ".join(edited(draw, words(30, 45), [[], ["new"]])) for _ in range(4)) for _ in range(40)]
+    # Repeated and NULL ids, texts without lines to compare, and a column that the operator names itself.
+    rows = [(None if n % 9 == 0 else n // 2, text, "r") for n, text in enumerate([*texts, None, "", "\n \n \n"])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, Row string").coalesce(1)
+    numbered = storage.numbered(frame)
+    found = {(r.row, line["at"]) for r in line_dedup.line_repeats(numbered).collect() for line in r.lines}
+    lines = [((-1 if row[0] is None else row[0], n, at), line) for n, row in enumerate(rows)
+             for at, line in enumerate((row[1] or "").split("\n")) if line.strip()]
+    classes = {place: place for place, _ in lines}
+
+    def root(place):
+        while classes[place] != place:
+            place = classes[place]
+        return place
+
+    for n, (place, line) in enumerate(lines):
+        for other, earlier in lines[:n]:
+            if root(place) != root(other) and close_lines(line, earlier):
+                first, second = sorted((root(place), root(other)))
+                classes[second] = first
+    assert found == {place[1:] for place in classes if root(place) != place}
 
 
 def test_repeated_lines_go(spark):
@@ -103,8 +160,9 @@ def test_a_long_line_with_another_word_is_a_repeat(spark):
     changed = line.replace(words(5, 40)[20], "replaced", 1)
     frame = spark.createDataFrame([(1, line), (2, f"own\n{changed}"), (3, " ".join(words(6, 40)))],
                                   "doc_id long, text string")
-    found = {r.doc_id: [tuple(x) for x in r.lines] for r in line_dedup.line_repeats(frame).collect()}
-    assert found == {2: [(1, 1, 0)]}
+    rows = storage.numbered(frame)
+    found = line_dedup.line_repeats(rows).join(rows, "row").select("doc_id", "lines").collect()
+    assert [(r.doc_id, [tuple(x) for x in r.lines]) for r in found] == [(2, [(1, len(changed), 1, 0)])]
 
 
 def test_secrets_equal_plain_searches(docs):
