@@ -10,8 +10,8 @@ was. Every line is indexed under its length and the hash of each of its segments
 the index of its own and slightly smaller lengths with those of its substrings that such a
 segment could have become. Lines that meet are verified by a banded, bit-parallel edit distance.
 
-Only hashes are shuffled, and first those alone that tell which index entries several lines
-share. The text of a line is fetched again when it has to be verified.
+Only hashes are shuffled, once, and most of them belong to one line and go no further. The text
+of a line is fetched again when it has to be verified.
 
 Equal or close lines, directly or through others, form a class; its first line by document
 id, row and place stays and the others are repeats. Lines without any word are left
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotyard.llm.linking import linked_classes
@@ -35,6 +35,8 @@ SEGMENTS = MAX_EDITS + 1
 LEAST_CHARS = 30
 # Two lines of this many characters and words are compared by words.
 LONG_CHARS, LONG_WORDS = 160, 12
+# A space that goes makes one word of two, so an edit can touch three words.
+BITS_PER_EDIT = 3
 
 
 def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Column], Column]) -> DataFrame:
@@ -124,24 +126,43 @@ def _lines(rows: DataFrame) -> DataFrame:
             .where(F.rlike("line", F.lit(r"\S"))).withColumn("id", F.xxhash64("line")))
 
 
+def word_parity(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of the line's words falls to it.
+
+    An edit changes ``BITS_PER_EDIT`` bits at most, that of a space among them. So the bits keep
+    most lines apart that share a segment but differ too much.
+    """
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(bit(word)))
+
+
+def _may_be_close(one: str, other: str) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= BITS_PER_EDIT * MAX_EDITS
+
+
 def _close_lines(lines: DataFrame) -> DataFrame:
-    """Rows (id, class_id) for every line that is close to another one."""
-    keyed = index_keys(lines)
-    shared = stored(keyed.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-                    .where("least < most").select("bucket"), "shared_line_keys")
-    members = stored(keyed.join(shared, "bucket").distinct(), "line_keys")
-    texts = stored(lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
-                   .dropDuplicates(["id"]), "indexed_lines")
+    """Rows (id, class_id) for every line that is close to another one. ``lines`` are distinct."""
+    by_id = Window.partitionBy("bucket").orderBy("id")
+    placed = index_keys(lines.where(F.length("line") >= LEAST_CHARS)).select(
+        "bucket", "id", F.lag("id").over(by_id).alias("before"), F.lead("id").over(by_id).alias("after"))
+    # Most buckets hold one line and end here.
+    members = stored(placed.where("before < id OR id < after").select("bucket", "id").distinct(), "line_keys")
+    texts = stored(lines.join(members.select("id").distinct(), "id", "left_semi")
+                   .select("id", "line", word_parity(F.col("line")).alias("bits")), "indexed_lines")
+    bits = texts.select("id", "bits")
 
     def close(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
+        likely = (pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
+                  .where(_may_be_close("a_bits", "b_bits")).select("a", "b"))
+        both = (likely.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b"))
         return both.where(edits(F.col("one"), F.col("other")).isNotNull())
 
     def candidates(rest: DataFrame) -> DataFrame:
+        rest = rest.join(bits, "id")
         one, other = rest.alias("o"), rest.alias("p")
         return one.join(other, (F.col("o.bucket") == F.col("p.bucket"))
-                        & (F.col("o.class_id") < F.col("p.class_id"))
+                        & (F.col("o.class_id") < F.col("p.class_id")) & _may_be_close("o.bits", "p.bits")
                         ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
 
     return linked_classes(members, close, candidates)
@@ -156,7 +177,10 @@ def line_repeats(rows: DataFrame) -> DataFrame:
     lines = _lines(rows)
     place = F.struct("doc_id", "row", "at")
     firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    named = stored(firsts.join(_close_lines(lines), "id", "left").where("copies > 1 OR class_id IS NOT NULL")
+    copied = stored(firsts.where("copies > 1"), "copied_lines")
+    distinct = lines.join(copied.select("id", "first"), "id", "left").where(
+        "first IS NULL OR (first.row = row AND first.at = at)").select("id", "line")
+    named = stored(firsts.join(_close_lines(distinct), "id", "left").where("copies > 1 OR class_id IS NOT NULL")
                    .withColumn("class_id", F.coalesce("class_id", "id")), "repeated_lines")
     kept = named.groupBy("class_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
     of = stored(named.join(kept.where("copies > 1").drop("copies"), "class_id").select("id", "kept"), "first_lines")
