@@ -35,8 +35,6 @@ SEGMENTS = MAX_EDITS + 1
 LEAST_CHARS = 30
 # Two lines of this many characters and words are compared by words.
 LONG_CHARS, LONG_WORDS = 160, 12
-# A space that goes makes one word of two, so an edit can touch three words.
-BITS_PER_EDIT = 3
 
 
 def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Column], Column]) -> DataFrame:
@@ -129,15 +127,25 @@ def _lines(rows: DataFrame) -> DataFrame:
 def word_parity(line: Column) -> Column:
     """64 bits, each telling whether an odd number of the line's words falls to it.
 
-    An edit changes ``BITS_PER_EDIT`` bits at most, that of a space among them. So the bits keep
-    most lines apart that share a segment but differ too much.
+    An edit changes few of them (see ``_may_be_close``). So they keep most lines apart that share a
+    segment but differ too much.
     """
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
     return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(bit(word)))
 
 
-def _may_be_close(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= BITS_PER_EDIT * MAX_EDITS
+def _sketch(line: Column) -> Column:
+    return F.struct(word_parity(line).alias("bits"), F.length(line).alias("chars"), F.size(F.split(line, " ")).alias("n"))
+
+
+def _may_be_close(one: Column, other: Column) -> Column:
+    """False only for lines, given by their sketches, that more than ``MAX_EDITS`` edits separate."""
+    apart = F.bit_count(one["bits"].bitwiseXOR(other["bits"]))
+    long = (F.least(one["chars"], other["chars"]) >= LONG_CHARS) & (F.least(one["n"], other["n"]) >= LONG_WORDS)
+    # A word replaced changes two bits, and one added or gone, which also changes the length, one bit.
+    by_word = 2 * MAX_EDITS - F.abs(one["n"] - other["n"])
+    # A space that goes makes one word of two, so an edit of characters can touch three words.
+    return apart <= F.when(long, by_word).otherwise(3 * MAX_EDITS)
 
 
 def _close_lines(lines: DataFrame) -> DataFrame:
@@ -148,21 +156,21 @@ def _close_lines(lines: DataFrame) -> DataFrame:
     # Most buckets hold one line and end here.
     members = stored(placed.where("before < id OR id < after").select("bucket", "id").distinct(), "line_keys")
     texts = stored(lines.join(members.select("id").distinct(), "id", "left_semi")
-                   .select("id", "line", word_parity(F.col("line")).alias("bits")), "indexed_lines")
-    bits = texts.select("id", "bits")
+                   .select("id", "line", _sketch(F.col("line")).alias("sketch")), "indexed_lines")
+    sketches = texts.select("id", "sketch")
 
     def close(pairs: DataFrame) -> DataFrame:
-        likely = (pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
-                  .where(_may_be_close("a_bits", "b_bits")).select("a", "b"))
+        likely = (pairs.join(sketches.toDF("a", "one"), "a").join(sketches.toDF("b", "other"), "b")
+                  .where(_may_be_close(F.col("one"), F.col("other"))).select("a", "b"))
         both = (likely.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b"))
         return both.where(edits(F.col("one"), F.col("other")).isNotNull())
 
     def candidates(rest: DataFrame) -> DataFrame:
-        rest = rest.join(bits, "id")
+        rest = rest.join(sketches, "id")
         one, other = rest.alias("o"), rest.alias("p")
         return one.join(other, (F.col("o.bucket") == F.col("p.bucket"))
-                        & (F.col("o.class_id") < F.col("p.class_id")) & _may_be_close("o.bits", "p.bits")
+                        & (F.col("o.class_id") < F.col("p.class_id")) & _may_be_close(F.col("o.sketch"), F.col("p.sketch"))
                         ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
 
     return linked_classes(members, close, candidates)

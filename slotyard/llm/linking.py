@@ -2,8 +2,9 @@
 
 Comparing all pairs of a bucket takes the square of its size, and most of it is
 wasted: once two items are in one class, comparing them changes nothing. So each
-member is first compared with one pivot of its bucket, which joins most of what
-belongs together. Buckets that still hold several classes then go to an exact
+member is first compared with one pivot of its bucket, the one that shares buckets
+with most others. Of a text and its many edited copies that is the text itself or
+one close to it, so most of what belongs together is joined. Buckets that still hold several classes then go to an exact
 search for the pairs that are left.
 """
 
@@ -26,10 +27,13 @@ def linked_classes(members: DataFrame, close: Callable[[DataFrame], DataFrame],
     id, class_id) of buckets with several classes and returns pairs (one, other) that
     include every close pair of different classes among them.
     """
-    pivots = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    shared = stored(members.join(pivots.where("pivot < last"), "bucket"), "bucket_members")
-    found = _links(shared.where("id > pivot").select(F.col("pivot").alias("one"),
-                                                     F.col("id").alias("other")), close)
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "bucket"), "bucket_members")
+    met = shared.groupBy("id").agg(F.sum("size").alias("met"))
+    pivots = (shared.join(met, "id").groupBy("bucket")
+              .agg(F.max_by("id", F.struct("met", "id")).alias("pivot")))
+    found = _links(shared.join(pivots, "bucket").where("id <> pivot").select(
+        F.col("pivot").alias("one"), F.col("id").alias("other")), close)
     classed = shared.select("bucket", "id").join(classes(found), "id", "left").select(
         "bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
     mixed = classed.groupBy("bucket").agg(F.min("class_id").alias("least"),

@@ -111,11 +111,13 @@ def test_edit_distance_and_index_keys(spark):
     keys = [line_dedup.index_keys(frame.select("id", F.col(side).alias("line"))).where("bucket IS NOT NULL")
             for side in "ab"]
     met = {row.id for row in keys[0].join(keys[1], ["id", "bucket"]).select("id").distinct().collect()}
-    for row in frame.select("*", line_dedup.edits(F.col("a"), F.col("b")).alias("found")).collect():
+    sketches = [line_dedup._sketch(F.col(side)) for side in "ab"]
+    for row in frame.select("*", line_dedup.edits(F.col("a"), F.col("b")).alias("found"),
+                            line_dedup._may_be_close(*sketches).alias("likely")).collect():
         if len(row.a) < line_dedup.LEAST_CHARS or len(row.b) < line_dedup.LEAST_CHARS:
             continue
         assert (row.found is not None) == close_lines(row.a, row.b)
-        assert row.found is None or row.id in met
+        assert row.found is None or (row.id in met and row.likely)
 
 
 def test_repeats_equal_a_comparison_of_all_lines(spark):
