@@ -84,8 +84,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probabilities of every document; one in seven, by hash of its id, is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    """Log probabilities of every document; one in seven, by hash of its id, is held out.
+
+    Documents without an id are learnt from.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     docs = _documents(spark, data_dir)
     scores = ngram_lm.word_scores(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",

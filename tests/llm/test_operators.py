@@ -250,26 +250,55 @@ def test_near_duplicates_share_a_class(spark, docs):
             assert found[a] == found[b] or bagminhash.likeness(one, other) < bagminhash.LEAST_LIKENESS
 
 
-def test_word_scores(docs, monkeypatch):
-    monkeypatch.setattr(ngram_lm, "FREQUENT_WORDS", 20)
-    rows = ngram_lm.word_scores(docs, F.col("doc_id") != 7).collect()
-    tokens = [(t or "").encode().lower().split() + [None] for t in odd_texts()]
-    counts = Counter(w for n, text in enumerate(tokens) if n != 7 for w in text)
+def test_word_scores_equal_plain_counting(spark):
+    # Repeated and NULL ids, as a careless export makes them.
+    ids = [None, None, 3, 3, *range(4, len(odd_texts()))]
+    rows = list(zip(ids, odd_texts(), strict=True))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = ngram_lm.word_scores(docs, F.coalesce(F.col("doc_id"), F.lit(0)) != 7).collect()
+    tokens = [(doc_id, (text or "").encode().lower().split() + [None]) for doc_id, text in rows]
+    learnt = [own for doc_id, own in tokens if doc_id != 7]
+    counts = Counter(w for own in learnt for w in own)
+    pairs = Counter(p for own in learnt for p in zip([None, *own], own, strict=False))
     total = counts.total() + len(counts) + 1
-    for row in rows:
-        own = tokens[row.doc_id]
-        assert (row.n_tokens, row.n_known) == (len(own), sum(w in counts for w in own))
-        assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in own))
-
-
-def test_the_filter_has_room_for_every_pair(docs):
-    sizes = {(False, 0): 10_000_000, (True, 0): 80_000_000, (True, 3): 1_000_000}
-    entries = 94_000_000
-    assert 8 * ngram_lm.part_bytes(sizes) << ngram_lm.BUCKET_BITS >= ngram_lm.BITS_PER_ENTRY * entries
-    counts = ngram_lm.count_ngrams(docs)
-    parts = ngram_lm.build_filter(counts, ngram_lm.part_bytes(ngram_lm.level_sizes(counts)))
-    words_found, pairs, _ = ngram_lm.token_keys([t or "" for t in odd_texts()])
-    assert (ngram_lm.probe_counts(parts, np.concatenate([words_found, pairs])) > 0).all()
+
+    def near(n):
+        level = math.floor(math.log(n) / math.log(ngram_lm.BASE) + 1e-9) if n else -1
+        return 0 if level < 0 else 1 if level == 0 else ngram_lm.BASE ** (level + 0.5)
+
+    def log_of(before, word):
+        single = (near(counts[word]) + 1) / total
+        if not counts[before]:
+            return math.log10(single)
+        joint = min(near(pairs[before, word]) / near(counts[before]), 1)
+        return math.log10(ngram_lm.PAIR_WEIGHT * joint + (1 - ngram_lm.PAIR_WEIGHT) * single)
+
+    expected = [(doc_id, len(own), sum(w in counts for w in own), counts.total(),
+                 sum(math.log10((counts[w] + 1) / total) for w in own),
+                 sum(log_of(*p) for p in zip([None, *own], own, strict=False))) for doc_id, own in tokens]
+    order = lambda row: (row[0] or -1, row[1], row[4])
+    for row, other in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
+        assert row[:4] == other[:4] and row.base_score == pytest.approx(other[4])
+        # The filter takes a few n-grams for more frequent than they are.
+        assert abs(row.score - other[5]) <= 0.1 * row.n_tokens
+
+
+def test_scores_without_texts_to_learn_from(spark, docs):
+    rows = ngram_lm.word_scores(docs, F.lit(False)).collect()
+    assert len(rows) == len(odd_texts())
+    assert all(r.n_known == r.train_tokens == r.base_score == r.score == 0 for r in rows)
+    assert ngram_lm.word_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_the_filter_has_room_for_every_count():
+    draw = np.random.default_rng(3)
+    keys = np.unique(draw.integers(0, 1 << 63, 60_000).astype("u8"))
+    counts = draw.zipf(1.5, len(keys)).clip(max=1 << 40)
+    held = ngram_lm.build_filter(keys, counts)
+    found = ngram_lm.probe_levels(held, keys)
+    levels = np.floor(np.log(counts) / np.log(ngram_lm.BASE) + 1e-9)
+    assert (found >= levels).all() and (found > levels).mean() < 0.05
+    assert (ngram_lm.probe_levels(held, keys + np.uint64(1)) >= 0).mean() < 0.05
 
 
 def test_winnowing_finds_shared_passages(spark):
