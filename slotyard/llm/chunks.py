@@ -4,9 +4,9 @@ A tokenizer whose tokens never cross white space gives each chunk between two
 spaces the same ids wherever it stands. So a chunk is segmented once, and the
 ids of a text are its chunks' ids joined in order of position.
 
-The table belongs to one Python worker and is emptied when it holds
-``MAX_CHUNKS`` entries. That bounds memory and changes no result: a chunk that
-comes back is segmented again.
+The table belongs to one Python worker. When it holds ``MAX_CHUNKS`` entries, only those that
+the current texts use stay, which are the common ones. That bounds memory and changes no
+result: a chunk that comes back is segmented again.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ class ChunkTable:
     def _ids(self, block: list[list[str]]) -> Iterator[bytes]:
         chunks = set().union(*block)
         if len(self.known) + len(chunks) > MAX_CHUNKS:
-            self.known.clear()
+            self.known = {c: self.known[c] for c in chunks & self.known.keys()}
         new = list(chunks - self.known.keys())
         self.known.update(zip(new, self.segment(new), strict=True))
         known = self.known
         for text in block:
-            yield b"".join([known[c] for c in text])
+            yield b"".join(map(known.__getitem__, text))

@@ -10,7 +10,8 @@ sequence without such a place may also be cut at every token that completes one.
 
 Every task packs the rows of its own partition, ``BLOCK_TOKENS`` at a time; the
 sequence still open at the end of a block goes on in the next one. Nothing is
-shuffled, and a task holds one block however long its partition or a text is.
+shuffled. A task holds one block however long its partition is, and all ids of a text that
+is longer than a block.
 Only the last sequence of a partition is padded for want of documents.
 
 NULL and empty texts give the end id alone.
@@ -18,6 +19,7 @@ NULL and empty texts give the end id alone.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -37,6 +39,11 @@ SEQUENCE_TOKENS = 4096
 CUT_COST = 24
 BLOCK_TOKENS = 1 << 20
 
+# Words whose ids a worker remembers for their next use with other marks or capitals.
+MAX_WORDS = 1 << 19
+# Letters below U+0130, then ASCII marks.
+_WORD_AND_MARKS = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-\u012F]+)([!-/:-@\[-`{-~]*)")
+
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -60,21 +67,20 @@ def _load(tokenizer_file: str) -> tuple[ChunkTable, np.ndarray]:
         return [array("I", e.ids).tobytes()
                 for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+    @lru_cache(MAX_WORDS)
     def plain(word: str) -> bytes:
-        return array("I", [t.id for t in tokenizer.model.tokenize(word.translate(byte_chars))]).tobytes()
-
-    marks = dict(zip(".,", whole([".", ","]), strict=True))
+        signs = word if word.isascii() else word.translate(byte_chars)
+        return array("I", [t.id for t in tokenizer.model.tokenize(signs)]).tobytes()
 
     def segment(chunks: list[str]) -> list[bytes]:
-        # A mark after a letter is a token of its own, so "word", "word." and "Word," share
-        # their first ids. Letters below U+0130 need no step before the merges but lower case.
-        split = [(c[:-1], marks[c[-1]]) if c[-1:] in marks and c[-2:-1].lower().isalpha()
-                 else (c, b"") for c in chunks]
-        split = [(c.lower() if c.isalpha() and max(c) < "\u0130" else c, mark) for c, mark in split]
-        stems = {c: plain(c) for c in {c for c, _ in split} if c.isalpha() and max(c) < "\u0130"}
-        other = list({c for c, _ in split} - stems.keys())
-        stems.update(zip(other, whole(other), strict=True))
-        return [stems[c] + mark for c, mark in split]
+        # Marks after a word are a token run of their own, so "word", "word." and "Word," share
+        # their first ids. These letters need no step before the merges but lower case.
+        split = [_WORD_AND_MARKS.fullmatch(c) for c in chunks]
+        words = {word: plain(word) for word in {m[1].lower() for m in split if m}}
+        other = list({m[2] if m else c for c, m in zip(chunks, split, strict=True)})
+        other = dict(zip(other, whole(other), strict=True))
+        return [words[m[1].lower()] + other[m[2]] if m else other[c]
+                for c, m in zip(chunks, split, strict=True)]
 
     ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
     ends[[i for piece, i in tokenizer.get_vocab().items()
@@ -114,13 +120,15 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, size: int) -> list[int]:
 
 def _places(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarray,
             size: int) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.flatnonzero(sentence_end[ids]) + 1
-    places = np.union1d(np.append(inside, 0), doc_ends)
-    gaps = np.flatnonzero(np.diff(places) > size)
-    if len(gaps):
-        places = np.union1d(places, np.concatenate(
-            [np.arange(places[g] + size, places[g + 1], size) for g in gaps]))
-    return places, np.where(np.isin(places, doc_ends), 0, CUT_COST)
+    cut = np.append(True, sentence_end[ids])
+    cut[doc_ends] = True
+    places = np.flatnonzero(cut)
+    for g in np.flatnonzero(np.diff(places) > size):
+        cut[places[g] + size:places[g + 1]:size] = True
+    places = np.flatnonzero(cut)
+    costs = np.full(len(cut), CUT_COST)
+    costs[doc_ends] = 0
+    return places, costs[places]
 
 
 class _Packer:
