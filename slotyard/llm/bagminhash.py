@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from slotyard.llm.linking import linked_classes
-from slotyard.llm.storage import stored
+from slotyard.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 5
 LEAST_LIKENESS = 0.8
@@ -208,34 +208,45 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, class_id, copy_of): texts alike, directly or through others, share a class.
+    """Rows (row, doc_id, class_id, copy_of, is_first): texts alike, directly or through others, share a class.
 
-    ``class_id`` is the smallest ``doc_id`` of the class, ``copy_of`` the smallest
-    with exactly the same text.
+    ``class_id`` is the smallest ``doc_id`` of the class, ``copy_of`` the smallest with
+    exactly the same text; both are NULL only where no member has an id. ``row`` is the number that
+    ``numbered`` gives, and ``is_first`` marks one row of each class: that of the smallest id, and
+    of repeated ids the first. So repeated and NULL ids are rows like any other.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    hashed = stored(docs.select("doc_id", F.xxhash64(text).alias("key"),
+    docs = numbered(docs)
+    hashed = stored(docs.select("row", "doc_id", F.xxhash64(text).alias("key"),
                                 F.xxhash64(F.lit(1), text).alias("key2"),
                                 buckets_of(text).alias("buckets")), "signatures")
-    first = hashed.groupBy("key", "key2").agg(F.min("doc_id").alias("copy_of"))
-    copies = stored(hashed.select("doc_id", "key", "key2").join(first, ["key", "key2"])
-                    .select("doc_id", "copy_of"), "copies")
-    members = (hashed.join(copies.where("doc_id = copy_of"), "doc_id")
-               .select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("id")))
-    texts = docs.select("doc_id", "text")
+    # Rows without an id come last.
+    smallest = lambda row, doc_id: F.min(F.struct(F.col(doc_id).isNull().alias("none"), doc_id, row))
+    first = hashed.groupBy("key", "key2").agg(smallest("row", "doc_id").alias("first"))
+    copies = stored(hashed.select("row", "doc_id", "key", "key2").join(first, ["key", "key2"])
+                    .select("row", "doc_id", F.col("first.row").alias("copy_row"),
+                            F.col("first.doc_id").alias("copy_of")), "copies")
+    members = (hashed.drop("doc_id").join(copies.where("row = copy_row"), "row")
+               .select(F.explode("buckets").alias("bucket"), F.col("row").alias("id")))
+    texts = docs.select(F.col("row").alias("id"), "text")
 
     def close(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        own = stored(texts.join(wanted, "doc_id"), "pair_texts")
-        one = own.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
-        other = own.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
+        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        own = stored(texts.join(wanted, "id"), "pair_texts")
+        one = own.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
+        other = own.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
         return pairs.join(one, "a").join(other, "b").where(
             likeness_of("a_text", "b_text") >= LEAST_LIKENESS)
 
     def candidates(rest: DataFrame) -> DataFrame:
-        rest = rest.select("id", "class_id").distinct()
-        return rare_pairs(texts.withColumnRenamed("doc_id", "id").join(rest, "id"))
-
-    found = linked_classes(members, close, candidates)
-    return (copies.join(found.withColumnRenamed("id", "copy_of"), "copy_of", "left")
-            .select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of"))
+        return rare_pairs(texts.join(rest.select("id", "class_id").distinct(), "id"))
+
+    found = linked_classes(members, close, candidates).select(
+        F.col("id").alias("copy_row"), F.col("class_id").alias("class_row"))
+    classed = stored(copies.where("row = copy_row").join(found, "copy_row", "left").select(
+        "copy_row", "copy_of", F.coalesce("class_row", "copy_row").alias("class_row")), "text_classes")
+    heads = classed.groupBy("class_row").agg(smallest("copy_row", "copy_of").alias("head"))
+    of_text = classed.join(heads, "class_row").select("copy_row", "head")
+    return copies.join(of_text, "copy_row").select(
+        "row", "doc_id", F.col("head.copy_of").alias("class_id"), "copy_of",
+        (F.col("row") == F.col("head.copy_row")).alias("is_first"))

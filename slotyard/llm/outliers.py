@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotyard.llm.storage import stored
+from slotyard.llm.storage import numbered, stored
 
 # Space and the five control characters that count as white space.
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -52,15 +52,15 @@ FEATURES = {
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` keys with counts over each whole text: words, symbols, repeated lines and words."""
+    """Counts over each whole text (words, symbols, repeated lines and words) of numbered ``docs``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, _SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
-    counted = docs.select("doc_id", "lang", "source", text.alias("text"), words.alias("words"),
-                          lines.alias("lines"))
+    counted = docs.select("row", "doc_id", "lang", "source", text.alias("text"),
+                          words.alias("words"), lines.alias("lines"))
     n = F.size("words")
     hashed = counted.select(
-        "doc_id", "lang", "source", n.cast("long").alias("n_words"),
+        "row", "doc_id", "lang", "source", n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -81,8 +81,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.array_sort(again), F.struct(F.lit(-WINDOW_WORDS).alias("last"), F.lit(0).alias("words")),
         lambda done, at: F.struct(at.alias("last"), (
             done["words"] + F.least(F.lit(WINDOW_WORDS), at - done["last"])).alias("words")))
-    return ranked.select("doc_id", "lang", "source", "n_words", "word_chars", "n_symbols",
-                         "n_dup_lines", F.coalesce(covered["words"], F.lit(0)).cast("long")
+    return ranked.select("row", "doc_id", "lang", "source", "n_words", "word_chars",
+                         "n_symbols", "n_dup_lines", F.coalesce(covered["words"], F.lit(0)).cast("long")
                          .alias("n_repeat_words"))
 
 
@@ -186,14 +186,17 @@ def estimate_groups(stats: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """Per document: its counts, ``base_failed``, ``distance`` (NULL if not compared) and ``kept``."""
-    counts = stored(text_counts(docs).withColumn("base_failed", fails_fixed_rules()), "text_counts")
+    """Per row of ``docs``: its counts, ``base_failed``, ``distance`` (NULL if not compared) and ``kept``.
+
+    ``row`` is the number that ``numbered`` gives; repeated and NULL ids are rows like any other.
+    """
+    counts = stored(text_counts(numbered(docs)).withColumn("base_failed", fails_fixed_rules()), "text_counts")
     passed = counts.where(~F.col("base_failed")).select(
-        "doc_id", "lang", "source", F.array(*[c.cast("double") for c in _features().values()]).alias("x"))
-    passed = stored(_grouped(passed).select("doc_id", "group", "x"), "text_features")
+        "row", "lang", "source", F.array(*[c.cast("double") for c in _features().values()]).alias("x"))
+    passed = stored(_grouped(passed).select("row", "group", "x"), "text_features")
     judged = passed.join(estimate_groups(passed), "group").select(
-        "doc_id", F.when(F.col("group_docs") >= LEAST_DOCS, _distance(F.col("x"))
+        "row", F.when(F.col("group_docs") >= LEAST_DOCS, _distance(F.col("x"))
                          / F.greatest(F.col("scale"), F.lit(1.0))).alias("distance"))
-    return (counts.join(judged, "doc_id", "left")
+    return (counts.join(judged, "row", "left")
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce(F.col("distance"), F.lit(0.0)) <= CHI2_CUT)))

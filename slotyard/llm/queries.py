@@ -64,7 +64,7 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates."""
-    return bagminhash.near_duplicates(_documents(spark, data_dir))
+    return bagminhash.near_duplicates(_documents(spark, data_dir)).select("doc_id", "class_id", "copy_of")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

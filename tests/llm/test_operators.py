@@ -321,6 +321,23 @@ def test_quality_counts_and_outliers(spark, docs):
     assert [r.doc_id for r in found.where("not kept").collect()] == [99]
 
 
+def test_rows_with_repeated_or_no_ids_are_judged_one_by_one(spark):
+    # Ids as a careless export makes them.
+    one, other, near = words(5, 200), words(6, 200), words(5, 200)
+    near[100] = "x"
+    texts = [one, other, other, near, words(8, 200), ["short"]]
+    rows = [(i, " ".join(t), "en", "s") for i, t in zip([None, 4, 4, 2, None, 4], texts, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1)
+    judged = {r.row: (r.doc_id, r.n_words, r.kept) for r in outliers.judge(docs).collect()}
+    assert judged == {n: (row[0], len(t), len(t) > 1) for n, (row, t) in enumerate(zip(rows, texts, strict=True))}
+    found = sorted(tuple(r) for r in bagminhash.near_duplicates(docs).select(
+        "row", "class_id", "copy_of", "is_first").collect())
+    assert found == [(0, 2, None, False), (1, 4, 4, True), (2, 4, 4, False), (3, 2, 2, True),
+                     (4, None, None, True), (5, 4, 4, True)]
+    kept = corpus_pipeline.keep_one_of_each(spark, corpus_pipeline.keep_good(spark, docs, ""), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(" ".join(texts[n]) for n in (1, 3, 4))
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     for stage in (docs, docs.limit(0)):
         for _, run in corpus_pipeline.STAGES[:-1]:
