@@ -12,16 +12,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotyard.llm import bagminhash, line_dedup, outliers, packing, secret_scan
-from slotyard.llm.storage import stored
+from slotyard.llm.storage import numbered, stored
 from slotyard.sources.tables import read_table
 
 
+def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``chosen`` names by number, whatever their ids are."""
+    chosen = chosen.select(F.col("row").alias("_chosen_row"))
+    return numbered(docs, "_chosen_row").join(chosen, "_chosen_row", "left_semi").select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = outliers.judge(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return _only(docs, outliers.judge(docs).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each class of near duplicates."""
-    first = bagminhash.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return _only(docs, bagminhash.near_duplicates(docs).where("is_first"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
