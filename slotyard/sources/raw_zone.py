@@ -1,12 +1,14 @@
-"""The raw zone: a copy of delivered files, partitioned by feed and file name.
-
-Each file is stored as its lines, ``(path, file_id, byte_size, line_no,
-text)``, under ``feed_id=<feed>/source_file=<name>/path_key=<hash of the path>/``. Keeping the line number
-means a large file can be written by several tasks at once and still be read
-back in order, and a CSV scan of the copy gives the same rows as the original.
-A file delivered again replaces only its own partition (dynamic overwrite), so
-ingesting the same deliveries twice changes nothing. Line 0 stands for the file
-itself: it replaces the earlier copy even if the new delivery has no lines.
+"""The raw zone: a copy of delivered files, partitioned by file name.
+
+Each file is stored as its lines, ``(feed_id, path, file_id, byte_size,
+ingested_at, line_no, text)``, under ``source_file=<name>/``. Feeds deliver
+files of the same names, one per slot, so the number of folders and data files follows the
+calendar and the amount of data, not the number of deliveries.
+
+Line 0 stands for the file itself. The copy ingested last is the file's content, even if it
+has no lines, so a file delivered again replaces only itself. A delivery that is already the
+content of its file is not written again, so ingesting the same deliveries twice changes
+nothing. Data files are only ever added: a stream that reads the zone gets each copy once.
 """
 
 from __future__ import annotations
@@ -14,53 +16,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
-                               StructType)
+                               StructType, TimestampType)
 
 from slotyard.sources.listing import landing_state, lines_of
-from slotyard.sources.sinks import LINES_PER_CHUNK, line_chunk
+from slotyard.sources.warehouse import read_if_written
 
 RAW_SCHEMA = StructType([
+    StructField("feed_id", LongType()),
     StructField("path", StringType()),
     StructField("file_id", LongType()),
     StructField("byte_size", LongType()),
+    StructField("ingested_at", TimestampType()),
     StructField("line_no", IntegerType()),
     StructField("text", StringType()),
-    StructField("feed_id", LongType()),
     StructField("source_file", StringType()),
-    StructField("path_key", LongType()),
 ])
-# Two folders of a feed can hold files of the same name, so the path counts as well.
-RAW_PARTITIONS = ("feed_id", "source_file", "path_key")
+# Two folders of a feed can hold files of the same name, so the path tells files apart.
+_FILE = ("feed_id", "path")
 
 
 def file_contents(files: DataFrame, file_lines: DataFrame) -> DataFrame:
     """Lines of the given deliveries (``feed_id, path, file_name, file_id,
     byte_size``) in raw-zone layout, and line 0 of each."""
     chosen = files.select("file_id", "feed_id", "path", F.col("file_name").alias("source_file"),
-                          "byte_size", F.xxhash64("path").alias("path_key"))
+                          "byte_size", F.current_timestamp().alias("ingested_at"))
     lines = lines_of(chosen, file_lines).select(*RAW_SCHEMA.fieldNames())
     return lines.unionByName(chosen.withColumn("line_no", F.lit(0)), allowMissingColumns=True)
 
 
-def write_raw(contents: DataFrame, raw_dir: str,
-              lines_per_chunk: int = LINES_PER_CHUNK) -> None:
-    """Write file contents, replacing only the partitions of the files given.
+def write_raw(contents: DataFrame, raw_dir: str) -> None:
+    """Add file contents to the zone.
 
-    A file's lines meet in one task, or in one task per chunk of
-    ``lines_per_chunk`` lines for a very large file, and are written in line
-    order.
+    The lines under one name meet in one task, unless they are many: adaptive
+    execution then splits them. Each data file is in the order of its files' lines.
     """
-    order = [F.col(c) for c in (*RAW_PARTITIONS, "line_no")]
-    spread = contents.repartition(*[F.col(c) for c in RAW_PARTITIONS], line_chunk(lines_per_chunk))
-    (spread.sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*RAW_PARTITIONS).parquet(raw_dir))
+    (contents.hint("rebalance", "source_file").sortWithinPartitions("source_file", *_FILE, "line_no")
+     .write.mode("append").partitionBy("source_file").parquet(raw_dir))
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    """Those of the stored rows that belong to the copy ingested last of their file."""
+    last = stored.where("line_no = 0").groupBy(*_FILE).agg(F.max("ingested_at").alias("ingested_at"))
+    return stored.join(last, [*_FILE, "ingested_at"])
 
 
 def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The lines of all files in the raw zone."""
-    return (spark.read.schema(RAW_SCHEMA).parquet(raw_dir).where(F.col("line_no") > 0)
-            .select(*RAW_SCHEMA.fieldNames()))
+    stored = spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
+    return _current(stored).where("line_no > 0").select(*RAW_SCHEMA.fieldNames())
 
 
 def raw_inventory(raw: DataFrame) -> DataFrame:
@@ -74,6 +77,9 @@ def ingest_files(files: DataFrame, file_lines: DataFrame, raw_dir: str) -> None:
     """Copy the given deliveries (``feed_id, path, file_name, file_id,
     byte_size``) into the raw zone, each replacing the earlier copy of its file.
     """
+    stored = read_if_written(files.sparkSession, raw_dir, RAW_SCHEMA)
+    if stored is not None:
+        files = files.join(_current(stored.where("line_no = 0")), [*_FILE, "file_id"], "left_anti")
     write_raw(file_contents(files, file_lines), raw_dir)
 
 

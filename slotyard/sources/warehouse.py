@@ -17,12 +17,11 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def read_warehouse_table(spark: SparkSession, warehouse: str, name: str,
-                         schema=None) -> DataFrame | None:
-    """The table's rows, or None when nothing was ever written to it."""
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The rows of a Parquet folder, or None when nothing was ever written to it."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        table = reader.parquet(table_location(warehouse, name))
+        table = reader.parquet(path)
         table.schema  # resolves the path now
         return table
     except AnalysisException as error:
@@ -31,6 +30,12 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str,
         raise
 
 
+def read_warehouse_table(spark: SparkSession, warehouse: str, name: str,
+                         schema=None) -> DataFrame | None:
+    """The table's rows, or None when nothing was ever written to it."""
+    return read_if_written(spark, table_location(warehouse, name), schema)
+
+
 def append(rows: DataFrame, warehouse: str, name: str) -> None:
     """Plain append: every call adds its rows."""
     rows.write.mode("append").parquet(table_location(warehouse, name))

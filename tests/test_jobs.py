@@ -338,6 +338,23 @@ def test_files_of_equal_name_stay_apart_in_the_raw_zone(spark, tmp_path):
     assert {r.text for r in raw_zone.read_raw(spark, raw).collect()} == {"two"}
 
 
+def test_feeds_share_the_folder_of_a_file_name_in_the_raw_zone(spark, tmp_path):
+    d = Deliveries()
+    for feed in range(1, 21):
+        d.add_slot(feed, T0, station_lines(feed))
+    raw = str(tmp_path / "raw")
+    raw_zone.ingest_landing(*d.frames(spark), raw)
+    written = glob.glob(f"{raw}/**/*.parquet", recursive=True)
+    assert len(written) < 20 and {os.path.dirname(p) for p in written} == {f"{raw}/source_file=stations.203003120900.csv"}
+    # One feed delivers its file again; the other files stay as they are.
+    d.add_slot(7, T0, station_lines(70, 71), delay_minutes=90)
+    held = raw_zone.ingest_landing(*d.frames(spark), raw).collect()
+    assert {r.feed_id: r.line_count for r in held} == {feed: 3 if feed == 7 else 2 for feed in range(1, 21)}
+    assert set(written) < set(glob.glob(f"{raw}/**/*.parquet", recursive=True))
+    added = spark.read.parquet(*set(glob.glob(f"{raw}/**/*.parquet", recursive=True)) - set(written))
+    assert {(r.feed_id, r.line_no) for r in added.collect()} == {(7, 0), (7, 1), (7, 2), (7, 3)}
+
+
 def test_conversion_drops_rows_of_a_file_delivered_again_with_only_a_header(spark, tmp_path):
     d = Deliveries()
     slot = utc("2030-03-12 09:00:00")
