@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from slotyard.llm.linking import linked_classes
+from slotyard.llm.linking import linked_classes, shared_buckets
 from slotyard.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 5
@@ -207,6 +207,15 @@ def rare_pairs(texts: DataFrame) -> DataFrame:
                       ).select(F.col("s.id").alias("one"), F.col("l.id").alias("other"))
 
 
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows (id, text) of ``texts`` that ``ids`` names, once each, in a table of their own.
+
+    The ids are written first. So the planner knows how few they are, and sends them to the texts
+    where it can instead of shuffling all texts.
+    """
+    return stored(texts.join(stored(ids.distinct(), "shared_ids"), "id", "left_semi"), "shared_texts")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Rows (row, doc_id, class_id, copy_of, is_first): texts alike, directly or through others, share a class.
 
@@ -228,20 +237,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                             F.col("first.doc_id").alias("copy_of")), "copies")
     members = (hashed.drop("doc_id").join(copies.where("row = copy_row"), "row")
                .select(F.explode("buckets").alias("bucket"), F.col("row").alias("id")))
-    texts = docs.select(F.col("row").alias("id"), "text")
+    shared = shared_buckets(members)
+    texts = texts_of(docs.select(F.col("row").alias("id"), "text"), shared.select("id"))
 
     def close(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        own = stored(texts.join(wanted, "id"), "pair_texts")
-        one = own.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
-        other = own.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
+        one = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
+        other = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
         return pairs.join(one, "a").join(other, "b").where(
             likeness_of("a_text", "b_text") >= LEAST_LIKENESS)
 
     def candidates(rest: DataFrame) -> DataFrame:
         return rare_pairs(texts.join(rest.select("id", "class_id").distinct(), "id"))
 
-    found = linked_classes(members, close, candidates).select(
+    found = linked_classes(shared, close, candidates).select(
         F.col("id").alias("copy_row"), F.col("class_id").alias("class_row"))
     classed = stored(copies.where("row = copy_row").join(found, "copy_row", "left").select(
         "copy_row", "copy_of", F.coalesce("class_row", "copy_row").alias("class_row")), "text_classes")

@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotyard.llm.linking import linked_classes
+from slotyard.llm.linking import linked_classes, shared_buckets
 from slotyard.llm.storage import numbered, stored
 
 MAX_EDITS = 2
@@ -173,7 +173,7 @@ def _close_lines(lines: DataFrame) -> DataFrame:
                         & (F.col("o.class_id") < F.col("p.class_id")) & _may_be_close(F.col("o.sketch"), F.col("p.sketch"))
                         ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
 
-    return linked_classes(members, close, candidates)
+    return linked_classes(shared_buckets(members), close, candidates)
 
 
 def line_repeats(rows: DataFrame) -> DataFrame:

@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from slotyard.llm.storage import stored
 
 
-def linked_classes(members: DataFrame, close: Callable[[DataFrame], DataFrame],
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """Rows (bucket, id, size) of the buckets that several of ``members``, rows (bucket, id), are in."""
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(members.join(sizes, "bucket"), "bucket_members")
+
+
+def linked_classes(shared: DataFrame, close: Callable[[DataFrame], DataFrame],
                    candidates: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows (id, class_id) for every id that is close to another one.
 
-    ``members`` has rows (bucket, id). ``close`` takes distinct pairs (a, b)
+    ``shared`` comes from ``shared_buckets``. ``close`` takes distinct pairs (a, b)
     and returns those that are close enough. ``candidates`` takes rows (bucket,
     id, class_id) of buckets with several classes and returns pairs (one, other) that
     include every close pair of different classes among them.
     """
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "bucket"), "bucket_members")
     met = shared.groupBy("id").agg(F.sum("size").alias("met"))
     pivots = (shared.join(met, "id").groupBy("bucket")
               .agg(F.max_by("id", F.struct("met", "id")).alias("pivot")))

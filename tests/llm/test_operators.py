@@ -250,6 +250,21 @@ def test_near_duplicates_share_a_class(spark, docs):
             assert found[a] == found[b] or bagminhash.likeness(one, other) < bagminhash.LEAST_LIKENESS
 
 
+def test_near_duplicates_read_every_text_only_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+    base = words(9, 100)
+
+    @F.udf("string")
+    def text(n):
+        reads.add(1)
+        # Close to each other in threes, with some further apart in the same buckets.
+        return " ".join([*words(n // 3, 60), *base[:n % 3 * 9]])
+
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert bagminhash.near_duplicates(docs).select("class_id").distinct().count() < 60
+    assert reads.value <= 2 * 60
+
+
 def test_word_scores_equal_plain_counting(spark):
     # Repeated and NULL ids, as a careless export makes them.
     ids = [None, None, 3, 3, *range(4, len(odd_texts()))]
