@@ -22,6 +22,7 @@ their rows (see ``numbered``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ SEGMENTS = MAX_EDITS + 1
 LEAST_CHARS = 30
 # Two lines of this many characters and words are compared by words.
 LONG_CHARS, LONG_WORDS = 160, 12
+# Groups of units by which the lines of a large bucket are told apart (see ``unit_marks``).
+GROUPS = 2 * MAX_EDITS + 2
 
 
 def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Column], Column]) -> DataFrame:
@@ -62,16 +65,21 @@ def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Colu
         "id", F.explode_outer(F.array(*keys)).alias("bucket"))
 
 
-def index_keys(lines: DataFrame) -> DataFrame:
-    """Rows (id, bucket): where each line (``id, line``) is indexed or probes for others.
+def _compared_by(chars: Column, n: Column) -> tuple[Column, Column]:
+    """Whether a line of so many characters and words may be compared by characters, and by words.
 
-    A line just above a bound is also indexed for those just below it.
+    A line just above a bound is also compared with those just below it.
     """
+    by_char = (chars >= LEAST_CHARS) & ((chars < LONG_CHARS + MAX_EDITS) | (n < LONG_WORDS + MAX_EDITS))
+    return by_char, (chars >= LONG_CHARS) & (n >= LONG_WORDS)
+
+
+def index_keys(lines: DataFrame) -> DataFrame:
+    """Rows (id, bucket): where each line (``id, line``) is indexed or probes for others."""
     lines = lines.select("id", "line", F.length("line").alias("chars"), F.split("line", " ").alias("words")).select(
         "*", F.size("words").alias("n"))
     chars, n = F.col("chars"), F.col("n")
-    by_char = (chars >= LEAST_CHARS) & ((chars < LONG_CHARS + MAX_EDITS) | (n < LONG_WORDS + MAX_EDITS))
-    by_word = (chars >= LONG_CHARS) & (n >= LONG_WORDS)
+    by_char, by_word = _compared_by(chars, n)
     return _segment_keys(lines.where(by_char), chars, lambda at, size: F.substring("line", at, size)).union(
         _segment_keys(lines.where(by_word), n, lambda at, size: F.array_join(F.slice("words", at, size), "\n")))
 
@@ -148,6 +156,57 @@ def _may_be_close(one: Column, other: Column) -> Column:
     return apart <= F.when(long, by_word).otherwise(3 * MAX_EDITS)
 
 
+def unit_marks(lines: DataFrame) -> DataFrame:
+    """Rows (id, units) for lines (``id, line``): what tells the lines of a large bucket apart.
+
+    The units of a line, words or characters, are dealt to ``GROUPS`` groups by their hash, and
+    ``marks`` has ten bits for the units of each group. An edit changes two groups at most, that of the
+    old unit and that of the new one. ``p0`` to ``p3`` have the parity of each of 256 sets of units.
+    """
+    by_char, by_word = _compared_by(F.length("line"), F.size(F.split("line", " ")))
+    hashed = lambda mark: F.transform(F.split("line", mark), lambda unit: F.xxhash64(unit))
+    units = lines.where(by_char).select("id", F.lit(0).alias("kind"), hashed("").alias("units")).union(
+        lines.where(by_word).select("id", F.lit(1), hashed(" ")))
+    group = lambda number: F.filter("units", lambda unit: F.pmod(unit, F.lit(GROUPS)) == number)
+    marks = F.lit(0).cast("bigint")
+    for number in range(GROUPS):
+        marks = marks.bitwiseOR(F.shiftleft(F.xxhash64(group(number)).bitwiseAND(1023), 10 * number))
+    bit = lambda unit: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(unit, 20).bitwiseAND(63).cast("int"))
+    parity = lambda part: F.aggregate(
+        F.filter("units", lambda unit: F.shiftright(unit, 30).bitwiseAND(3) == part), F.lit(0).cast("bigint"),
+        lambda bits, unit: bits.bitwiseXOR(bit(unit)))
+    return units.select("id", F.struct("kind", F.size("units").alias("n"), marks.alias("marks"),
+                                       *[parity(k).alias(f"p{k}") for k in range(4)]).alias("units"))
+
+
+def _few_units_apart(one: Column, other: Column) -> Column:
+    """False only for lines, given by their ``units``, that more than ``MAX_EDITS`` edits separate."""
+    apart = sum((F.bit_count(one[f"p{k}"].bitwiseXOR(other[f"p{k}"])) for k in range(4)), F.abs(one["n"] - other["n"]))
+    return apart <= 2 * MAX_EDITS
+
+
+def bucket_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (one, other) of different classes in a bucket that may be close; misses none that are.
+
+    ``members`` has rows (bucket, id, class_id, units). ``MAX_EDITS`` edits leave some groups of units as they
+    were, so close lines meet under the marks of one choice of such groups. Variants of one line with
+    more edits between them rarely do, however many there are.
+    """
+    choices = [sum(1023 << 10 * number for number in groups)
+               for groups in combinations(range(GROUPS), GROUPS - 2 * MAX_EDITS)]
+    placed = members.select("*", F.posexplode(F.array(*[F.lit(mask).cast("bigint") for mask in choices])).alias("choice", "mask")
+                            ).select("id", "class_id", "units", "choice", F.xxhash64(
+                                "bucket", "units.kind", "choice", F.col("units.marks").bitwiseAND(F.col("mask"))).alias("key"))
+    one, other = placed.alias("o"), placed.alias("p")
+    differ = F.col("o.units.marks").bitwiseXOR(F.col("p.units.marks"))
+    # Each pair counts under the first choice that suits it only.
+    first = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(mask).cast("bigint")) == 0, number)
+                         for number, mask in enumerate(choices)])
+    return one.join(other, (F.col("o.key") == F.col("p.key")) & (F.col("o.class_id") < F.col("p.class_id"))
+                    & _few_units_apart(F.col("o.units"), F.col("p.units")) & (first == F.col("o.choice"))
+                    ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
+
+
 def _close_lines(lines: DataFrame) -> DataFrame:
     """Rows (id, class_id) for every line that is close to another one. ``lines`` are distinct."""
     by_id = Window.partitionBy("bucket").orderBy("id")
@@ -167,11 +226,8 @@ def _close_lines(lines: DataFrame) -> DataFrame:
         return both.where(edits(F.col("one"), F.col("other")).isNotNull())
 
     def candidates(rest: DataFrame) -> DataFrame:
-        rest = rest.join(sketches, "id")
-        one, other = rest.alias("o"), rest.alias("p")
-        return one.join(other, (F.col("o.bucket") == F.col("p.bucket"))
-                        & (F.col("o.class_id") < F.col("p.class_id")) & _may_be_close(F.col("o.sketch"), F.col("p.sketch"))
-                        ).select(F.col("o.id").alias("one"), F.col("p.id").alias("other"))
+        units = unit_marks(texts.join(rest.select("id").distinct(), "id", "left_semi"))
+        return bucket_pairs(rest.join(stored(units, "line_units"), "id"))
 
     return linked_classes(shared_buckets(members), close, candidates)
 

@@ -120,6 +120,22 @@ def test_edit_distance_and_index_keys(spark):
         assert row.found is None or (row.id in met and row.likely)
 
 
+def test_variants_of_a_line_meet_only_if_they_may_be_close(spark):
+    draw, rows = random.Random(4), []
+    for base, new in ((words(8, 60), words(9, 500)), (list("a line of less than one hundred and sixty characters"), "qxyzéß")):
+        for _ in range(60):
+            line = list(base)
+            for at in draw.sample(range(len(line)), draw.choice([1, 2, 7, 8, 9])):
+                line[at] = draw.choice(new)
+            rows.append((len(rows), (" " if len(base) == 60 else "").join(line)))
+    lines = spark.createDataFrame(rows, "id long, line string")
+    members = line_dedup.unit_marks(lines).select(F.lit(1).alias("bucket"), "id", F.col("id").alias("class_id"), "units")
+    pairs = [(r.one, r.other) for r in line_dedup.bucket_pairs(members).collect()]
+    close = {(a, b) for b, one in rows for a, other in rows[b // 60 * 60:b] if close_lines(one, other)}
+    assert close and close <= set(pairs)
+    assert len(pairs) == len(set(pairs)) < 1.5 * len(close)
+
+
 def test_repeats_equal_a_comparison_of_all_lines(spark):
     draw = random.Random(12)
     bases = ["short", "of thirty characters or a few more", " ".join(words(30, 45)), "x" * 400]
