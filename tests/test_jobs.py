@@ -140,6 +140,40 @@ def test_convert_in_delivery_order_equals_converting_the_final_state(spark, tmp_
     assert a == 1
 
 
+def _forty_converted_files(spark, target):
+    d = Deliveries()
+    for n in range(40):
+        d.add_slot(1, T0 + timedelta(minutes=10 * n), station_lines(n))
+    rows = csv_scan(*d.frames(spark), with_line_no=True)
+    sinks.write_partitioned_parquet(rows, target)
+    return rows
+
+
+def test_a_converted_file_is_one_file_on_disk(spark, tmp_path):
+    target = str(tmp_path / "parquet")
+    _forty_converted_files(spark, target)
+    folders = glob.glob(f"{target}/feed_id=1/source_file=*")
+    assert len(folders) == 40 and all(len(os.listdir(folder)) == 1 for folder in folders)
+
+
+def test_a_damaged_converted_file_is_noticed(spark, tmp_path):
+    d = Deliveries()
+    d.add_slot(1, T0, station_lines(*range(50)))
+    rows = csv_scan(*d.frames(spark), with_line_no=True)
+    target = str(tmp_path / "parquet")
+    sinks.write_partitioned_parquet(rows, target)
+    (path,) = _data_files(target)
+    column = pq.ParquetFile(path).metadata.row_group(0).column(0)
+    start = column.dictionary_page_offset or column.data_page_offset
+    with open(path, "r+b") as file:  # Damage made up for the test: one byte of the last page of ids.
+        file.seek(start + column.total_compressed_size - 12)
+        byte = file.read(1)[0]
+        file.seek(-1, os.SEEK_CUR)
+        file.write(bytes([byte ^ 0xFF]))
+    with pytest.raises(Exception, match="(?i)crc|checksum|corrupt"):
+        sinks.read_partitioned_parquet(spark, target, rows.schema).collect()
+
+
 def test_json_sink_round_trip_in_its_own_folder(spark, tmp_path):
     rows = spark.createDataFrame(
         [(1, "f.csv", 1, 'Calle "Mayor", 3', "Plaza  O’ ", None, 40.5, 7),
