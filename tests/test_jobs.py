@@ -156,6 +156,22 @@ def test_a_converted_file_is_one_file_on_disk(spark, tmp_path):
     assert len(folders) == 40 and all(len(os.listdir(folder)) == 1 for folder in folders)
 
 
+def test_folders_of_converted_files_are_listed_in_few_tasks(spark, tmp_path):
+    target = str(tmp_path / "parquet")
+    rows = _forty_converted_files(spark, target)
+    context = spark.sparkContext
+    context.setJobGroup(target, "listing")
+    try:
+        back = sinks.read_partitioned_parquet(spark, target, rows.schema)
+        status = context.statusTracker()
+        stages = [s for job in status.getJobIdsForGroup(target) for s in status.getJobInfo(job).stageIds]
+        tasks = [status.getStageInfo(stage).numTasks for stage in stages]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks and max(tasks) <= 4 * context.defaultParallelism
+    assert_same_bag(back.collect(), rows.drop("line_no").collect(), "round trip")
+
+
 def test_a_damaged_converted_file_is_noticed(spark, tmp_path):
     d = Deliveries()
     d.add_slot(1, T0, station_lines(*range(50)))
