@@ -5,13 +5,14 @@ also repeats another one from which ``MAX_EDITS`` edits separate it: edits of wo
 both lines are long, of characters otherwise. So a long line stays a repeat
 with two words replaced, and a short one with two letters changed.
 
-Edits can touch only so many of ``MAX_EDITS + 1`` segments of a line, so one stays as it
-was. Every line is indexed under its length and the hash of each of its segments, and probes
-the index of its own and slightly smaller lengths with those of its substrings that such a
-segment could have become. Lines that meet are verified by a banded, bit-parallel edit distance.
+A line is cut into a first, a middle and a last segment, whose sizes are the same for all lines of
+about its length. If two edits change the first and the last one, the middle one stays as it was and
+moves by one place at most. So close lines always share the hash of one segment, if that of the
+middle one is also taken a place further on. Lines that meet are verified by a banded, bit-parallel
+edit distance.
 
-Only hashes are shuffled, once, and most of them belong to one line and go no further. The text
-of a line is fetched again when it has to be verified.
+The text of each distinct line is shuffled and stored once. After that only hashes are shuffled, and
+most of them belong to one line and go no further.
 
 Equal or close lines, directly or through others, form a class; its first line by document
 id, row and place stays and the others are repeats. Lines without any word are left
@@ -30,39 +31,37 @@ from pyspark.sql import functions as F
 from slotyard.llm.linking import linked_classes, shared_buckets
 from slotyard.llm.storage import numbered, stored
 
+# The segments of a line (see ``_segment_keys``) are chosen for this number.
 MAX_EDITS = 2
-SEGMENTS = MAX_EDITS + 1
 # Shorter lines are repeats only if they are equal.
 LEAST_CHARS = 30
 # Two lines of this many characters and words are compared by words.
 LONG_CHARS, LONG_WORDS = 160, 12
+# Lines whose numbers of units lie in one range of this width are cut into segments of the same size.
+LENGTH_STEP = 6
 # Groups of units by which the lines of a large bucket are told apart (see ``unit_marks``).
 GROUPS = 2 * MAX_EDITS + 2
 
 
-def _segment_keys(lines: DataFrame, length: Column, part: Callable[[Column, Column], Column]) -> DataFrame:
-    """Rows (id, bucket) for lines of ``length`` units; ``part`` gives units by place (from 1) and number."""
-    # Where segments start and end for each length that a line takes part in. Columns of
-    # their own keep the generated code short enough to be compiled.
-    bounds = {}
-    for less in range(MAX_EDITS + 1):
-        bounds[f"b{less}_0"] = F.lit(0)
-        for number in range(SEGMENTS):
-            size = F.floor((length - less + number) / SEGMENTS).cast("int")
-            bounds[f"b{less}_{number + 1}"] = bounds[f"b{less}_{number}"] + size
-    keys = []
-    for less in range(MAX_EDITS + 1):
-        for number in range(SEGMENTS):
-            start, end = F.col(f"b{less}_{number}"), F.col(f"b{less}_{number + 1}")
-            # With the edits before the segment and those after it both within reach, it can
-            # have moved only so far.
-            lowest = max(-number, less - (MAX_EDITS - number))
-            highest = min(number, less + (MAX_EDITS - number))
-            keys += [F.xxhash64(F.col(f"b{less}_{SEGMENTS}") * SEGMENTS + number, part(start + 1 + shift, end - start))
-                     for shift in range(lowest, highest + 1)]
+def _segment_keys(lines: DataFrame, fewest: int, part: Callable[[Column, Column], Column]) -> DataFrame:
+    """Rows (id, length, bucket) for lines (``id, line``) of ``length`` units, ``fewest`` at least.
+
+    ``part`` gives units by place (from 1) and number.
+    """
+    # Close lines can lie on both sides of a bound between ranges, so the longer one also counts to the range below.
+    length = F.col("length")
+    start = length - length % LENGTH_STEP
+    below = (length % LENGTH_STEP < MAX_EDITS) & (start > fewest)
+    ranges = F.when(below, F.array(start, start - LENGTH_STEP)).otherwise(F.array(start))
+    placed = lines.select("*", F.explode_outer(ranges).alias("least")).select(
+        "*", F.floor(F.col("least") / 3).cast("int").alias("size"))
+    size = F.col("size")
+    middle = F.col("least") - 2 * size
+    parts = [(0, part(F.lit(1), size)), (1, part(length - size + 1, size)),
+             (2, part(size + 1, middle)), (2, part(size + 2, middle))]
+    keys = [F.xxhash64(F.col("least") * 3 + number, text) for number, text in parts]
     # A plain explode would compute the keys twice, to filter lines without any.
-    return lines.select("*", *[bound.alias(name) for name, bound in bounds.items()]).select(
-        "id", F.explode_outer(F.array(*keys)).alias("bucket"))
+    return placed.select("id", "length", F.explode_outer(F.array(*keys)).alias("bucket"))
 
 
 def _compared_by(chars: Column, n: Column) -> tuple[Column, Column]:
@@ -75,13 +74,15 @@ def _compared_by(chars: Column, n: Column) -> tuple[Column, Column]:
 
 
 def index_keys(lines: DataFrame) -> DataFrame:
-    """Rows (id, bucket): where each line (``id, line``) is indexed or probes for others."""
-    lines = lines.select("id", "line", F.length("line").alias("chars"), F.split("line", " ").alias("words")).select(
-        "*", F.size("words").alias("n"))
-    chars, n = F.col("chars"), F.col("n")
+    """Rows (id, length, bucket): where each line (``id, line``) meets those that may be close to it."""
+    chars, n = F.length("line"), F.size(F.split("line", " "))
     by_char, by_word = _compared_by(chars, n)
-    return _segment_keys(lines.where(by_char), chars, lambda at, size: F.substring("line", at, size)).union(
-        _segment_keys(lines.where(by_word), n, lambda at, size: F.array_join(F.slice("words", at, size), "\n")))
+    # The length is a column of its own, so that a line is split once and not wherever its length is used.
+    counted = lambda chosen, length: lines.where(chosen).select("id", "line", length.alias("length"))
+    words = lambda at, size: F.call_function(
+        "substring_index", F.call_function("substring_index", "line", F.lit(" "), at + size - 1), F.lit(" "), -size)
+    return _segment_keys(counted(by_char, chars), LEAST_CHARS, lambda at, size: F.substring("line", at, size)).union(
+        _segment_keys(counted(by_word, n), LONG_WORDS, words))
 
 
 def word_edits(one: Column, other: Column) -> Column:
@@ -153,7 +154,8 @@ def _may_be_close(one: Column, other: Column) -> Column:
     # A word replaced changes two bits, and one added or gone, which also changes the length, one bit.
     by_word = 2 * MAX_EDITS - F.abs(one["n"] - other["n"])
     # A space that goes makes one word of two, so an edit of characters can touch three words.
-    return apart <= F.when(long, by_word).otherwise(3 * MAX_EDITS)
+    by_char = F.when(F.abs(one["chars"] - other["chars"]) <= MAX_EDITS, 3 * MAX_EDITS).otherwise(-1)
+    return apart <= F.when(long, by_word).otherwise(by_char)
 
 
 def unit_marks(lines: DataFrame) -> DataFrame:
@@ -209,11 +211,13 @@ def bucket_pairs(members: DataFrame) -> DataFrame:
 
 def _close_lines(lines: DataFrame) -> DataFrame:
     """Rows (id, class_id) for every line that is close to another one. ``lines`` are distinct."""
-    by_id = Window.partitionBy("bucket").orderBy("id")
+    by_length = Window.partitionBy("bucket").orderBy("length", "id")
+    near = lambda other: (other["id"] != F.col("id")) & (F.abs(other["length"] - F.col("length")) <= MAX_EDITS)
+    line = F.struct("id", "length")
     placed = index_keys(lines.where(F.length("line") >= LEAST_CHARS)).select(
-        "bucket", "id", F.lag("id").over(by_id).alias("before"), F.lead("id").over(by_id).alias("after"))
-    # Most buckets hold one line and end here.
-    members = stored(placed.where("before < id OR id < after").select("bucket", "id").distinct(), "line_keys")
+        "bucket", "id", "length", F.lag(line).over(by_length).alias("before"), F.lead(line).over(by_length).alias("after"))
+    # Most buckets hold one line, or lines of other lengths, and end here.
+    members = stored(placed.where(near(F.col("before")) | near(F.col("after"))).select("bucket", "id").distinct(), "line_keys")
     texts = stored(lines.join(members.select("id").distinct(), "id", "left_semi")
                    .select("id", "line", _sketch(F.col("line")).alias("sketch")), "indexed_lines")
     sketches = texts.select("id", "sketch")
@@ -240,11 +244,10 @@ def line_repeats(rows: DataFrame) -> DataFrame:
     """
     lines = _lines(rows)
     place = F.struct("doc_id", "row", "at")
-    firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    copied = stored(firsts.where("copies > 1"), "copied_lines")
-    distinct = lines.join(copied.select("id", "first"), "id", "left").where(
-        "first IS NULL OR (first.row = row AND first.at = at)").select("id", "line")
-    named = stored(firsts.join(_close_lines(distinct), "id", "left").where("copies > 1 OR class_id IS NOT NULL")
+    distinct = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"),
+                                              F.first("line").alias("line")), "distinct_lines")
+    named = stored(distinct.drop("line").join(_close_lines(distinct.select("id", "line")), "id", "left")
+                   .where("copies > 1 OR class_id IS NOT NULL")
                    .withColumn("class_id", F.coalesce("class_id", "id")), "repeated_lines")
     kept = named.groupBy("class_id").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies"))
     of = stored(named.join(kept.where("copies > 1").drop("copies"), "class_id").select("id", "kept"), "first_lines")

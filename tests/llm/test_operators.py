@@ -120,6 +120,13 @@ def test_edit_distance_and_index_keys(spark):
         assert row.found is None or (row.id in met and row.likely)
 
 
+def test_a_line_has_few_index_keys(spark):
+    rows = [(n, "x" * n) for n in range(30, 150)] + [(n, " ".join(words(n, n))) for n in range(200, 320)]
+    keys = line_dedup.index_keys(spark.createDataFrame(rows, "id long, line string")).where("bucket IS NOT NULL")
+    assert keys.select("id").distinct().count() == len(rows)
+    assert keys.count() < 6 * len(rows)
+
+
 def test_variants_of_a_line_meet_only_if_they_may_be_close(spark):
     draw, rows = random.Random(4), []
     for base, new in ((words(8, 60), words(9, 500)), (list("a line of less than one hundred and sixty characters"), "qxyzéß")):
