@@ -44,7 +44,7 @@ GROUPS = 2 * MAX_EDITS + 2
 
 
 def _segment_keys(lines: DataFrame, fewest: int, part: Callable[[Column, Column], Column]) -> DataFrame:
-    """Rows (id, length, bucket) for lines (``id, line``) of ``length`` units, ``fewest`` at least.
+    """Rows (id, length, bucket) for lines (``id, units, length``) of ``fewest`` units or more.
 
     ``part`` gives units by place (from 1) and number.
     """
@@ -77,12 +77,11 @@ def index_keys(lines: DataFrame) -> DataFrame:
     """Rows (id, length, bucket): where each line (``id, line``) meets those that may be close to it."""
     chars, n = F.length("line"), F.size(F.split("line", " "))
     by_char, by_word = _compared_by(chars, n)
-    # The length is a column of its own, so that a line is split once and not wherever its length is used.
-    counted = lambda chosen, length: lines.where(chosen).select("id", "line", length.alias("length"))
-    words = lambda at, size: F.call_function(
-        "substring_index", F.call_function("substring_index", "line", F.lit(" "), at + size - 1), F.lit(" "), -size)
-    return _segment_keys(counted(by_char, chars), LEAST_CHARS, lambda at, size: F.substring("line", at, size)).union(
-        _segment_keys(counted(by_word, n), LONG_WORDS, words))
+    # Words and lengths are columns of their own, so that a line is split once and not wherever they are used.
+    by_chars = lines.where(by_char).select("id", F.col("line").alias("units"), chars.alias("length"))
+    by_words = lines.where(by_word).select("id", F.split("line", " ").alias("units")).select("*", F.size("units").alias("length"))
+    return _segment_keys(by_chars, LEAST_CHARS, lambda at, size: F.substring("units", at, size)).union(
+        _segment_keys(by_words, LONG_WORDS, lambda at, size: F.array_join(F.slice("units", at, size), "\n")))
 
 
 def word_edits(one: Column, other: Column) -> Column:
